@@ -11,14 +11,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Writers per partition value: a hot month or day is spread over this many
+# tasks (and files) instead of landing in one task.
+WRITERS_PER_PARTITION = 8
+
+
+def spread_by_partition(df: DataFrame, partition_by: list[str], writers: int = WRITERS_PER_PARTITION) -> DataFrame:
+    """Shuffle rows so each partition value is written by at most ``writers`` tasks.
+
+    The spread key is a hash of the whole row, which is deterministic, so a
+    retried task sends every row to the same writer as the first attempt.
+    """
+    spread = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(writers))
+    return df.repartition(*[F.col(f"`{c}`") for c in partition_by], spread)
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
                   mode: str = "overwrite", sort_within: list[str] | None = None) -> DataFrame:
     """Write ``df`` to ``path`` and return a fresh read of what was written."""
     out = df
     if partition_by:
-        # One shuffle on the partition keys so each output partition folder is
-        # written by few tasks instead of one small file per input task.
-        out = out.repartition(*[F.col(c) for c in partition_by])
+        out = spread_by_partition(out, partition_by)
     if sort_within:
         out = out.sortWithinPartitions(*sort_within)
     writer = out.write.mode(mode)
@@ -43,7 +56,7 @@ def replace_table(df: DataFrame, name: str, partition_by: list[str] | None = Non
     """
     out = df
     if partition_by:
-        out = out.repartition(*[F.col(c) for c in partition_by])
+        out = spread_by_partition(out, partition_by)
     if sort_within:
         out = out.sortWithinPartitions(*sort_within)
     writer = out.write.mode("overwrite").format("parquet")
