@@ -166,15 +166,19 @@ def quarantine_reason(trips: DataFrame, zone_table: DataFrame, pickup: str = PIC
 
 def split_valid_and_quarantine(spark: SparkSession, trips: DataFrame, zone_table: DataFrame,
                                target: str) -> tuple[DataFrame, DataFrame]:
-    """Write ``<target>/valid`` and ``<target>/quarantine``; return both tables.
+    """Write valid and quarantined rows in one pass under ``target``; return both tables.
 
-    Every row is judged once and staged with its reason; the two outputs are
-    then filtered from the staged copy, so valid plus quarantined rows are
-    exactly the input even if executors are lost mid-job.
+    Every row is judged once and written to the ``outcome=valid`` or
+    ``outcome=quarantine`` folder of the same write, so valid plus
+    quarantined rows are exactly the input even if executors are lost
+    mid-job (the write commits whole or not at all).
     """
-    judged = write_parquet(quarantine_reason(trips, zone_table), f"{target}/judged")
-    valid = write_parquet(judged.where(F.col("reason").isNull()).drop("reason"), f"{target}/valid")
-    quarantine = write_parquet(judged.where(F.col("reason").isNotNull()), f"{target}/quarantine")
+    judged = quarantine_reason(trips, zone_table)
+    outcome = F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine"))
+    judged.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(target)
+    written = spark.read.parquet(target)
+    valid = written.where(F.col("outcome") == "valid").drop("outcome", "reason")
+    quarantine = written.where(F.col("outcome") == "quarantine").drop("outcome")
     return valid, quarantine
 
 

@@ -152,11 +152,20 @@ def data_records(records: DataFrame, headers: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def parse_fields(records: DataFrame, names: list[str]) -> DataFrame:
-    """Parse ``record_text`` into one text column per header name, plus ``_fields``."""
+    """Parse ``record_text`` into one text column per header name, plus ``_fields``.
+
+    The parse and the field count come out of a one-element ``explode``:
+    filters on values derived from them cannot be pushed below a generator,
+    so each record is parsed exactly once however often later rules refer
+    to its fields.
+    """
     schema = ", ".join(f"`c{i}` string" for i in range(len(names)))
-    parsed = F.from_csv(F.col("record_text"), schema, {"escape": '"', "mode": "PERMISSIVE"})
-    cols = [F.nullif(parsed[f"c{i}"], F.lit("")).alias(f"_v{i}") for i in range(len(names))]
-    return records.select("*", field_count(F.col("record_text")).alias("_fields"), *cols)
+    parse = F.struct(F.from_csv(F.col("record_text"), schema, {"escape": '"', "mode": "PERMISSIVE"}).alias("p"),
+                     field_count(F.col("record_text")).alias("n"))
+    exploded = records.select("*", F.explode(F.array(parse)).alias("_parse"))
+    cols = [F.nullif(F.col("_parse.p")[f"c{i}"], F.lit("")).alias(f"_v{i}") for i in range(len(names))]
+    return exploded.select(*[F.col(f"`{c}`") for c in records.columns],
+                           F.col("_parse.n").alias("_fields"), *cols)
 
 
 def classify_variant(records: DataFrame, names: list[str], type_of=trip_column_type) -> DataFrame:
@@ -168,14 +177,16 @@ def classify_variant(records: DataFrame, names: list[str], type_of=trip_column_t
     types = [type_of(n) for n in names]
     parsed = parse_fields(records, names)
     too_many = F.col("_fields") > F.lit(len(names))
-    first_bad = F.lit(None).cast("string")
-    for i in reversed(range(len(names))):
-        value = F.col(f"_v{i}")
-        bad = value.isNotNull() & ~value_fits(value, types[i])
-        first_bad = F.when(bad, F.lit(names[i])).otherwise(first_bad)
-    reason = F.when(too_many, F.lit("too_many_fields")).when(first_bad.isNotNull(), F.lit("bad_value"))
-    judged = parsed.withColumn("reason", reason).withColumn(
-        "column_name", F.when(~too_many, first_bad))
+    # Flat form of "first column, left to right, whose value does not fit":
+    # one flag per column and array_position, not a chain of nested CASEs.
+    flags = F.array(*[F.col(f"_v{i}").isNotNull() & ~value_fits(F.col(f"_v{i}"), t)
+                      for i, t in enumerate(types)])
+    first = F.array_position(flags, True)
+    first_bad = F.when(first > 0, F.element_at(F.array(*[F.lit(n) for n in names]), first.cast("int")))
+    reason = F.when(too_many, F.lit("too_many_fields")).when(first > 0, F.lit("bad_value"))
+    judged = (parsed.withColumn("_first_bad", first_bad)
+              .withColumn("reason", reason)
+              .withColumn("column_name", F.when(~too_many, F.col("_first_bad"))))
     accepted = F.col("reason").isNull()
     typed = [F.when(accepted, typed_value(F.col(f"_v{i}"), t)).alias(n)
              for i, (n, t) in enumerate(zip(names, types))]
