@@ -33,8 +33,9 @@ from farelane.operators.joins import checked_broadcast
 BIGINT_PATTERN = r"^[+-]?[0-9]+$"
 DOUBLE_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-# A complete quoted field; possessive quantifiers keep matching linear on long fields.
-QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
+# A complete quoted field (a quote opens one only at the start of a field);
+# possessive quantifiers keep matching linear on long fields.
+QUOTED_FIELD = r'(?<=^|,)"(?:[^"]++|"")*+"'
 
 # Column types of the monthly trip CSV files, by column name. Columns whose
 # name contains "datetime" are timestamps; names not listed are text.
