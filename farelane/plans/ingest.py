@@ -17,10 +17,7 @@ from pyspark.sql import functions as F
 
 from farelane.functions.coerce import coerce_nullable_int, normalize_datetimes
 from farelane.sinks.tables import replace_table
-from farelane.sources.csv_records import BIGINT_PATTERN, DOUBLE_PATTERN
-
-CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "mode": "PERMISSIVE"}
-
+from farelane.sources.csv_records import BIGINT_PATTERN, DOUBLE_PATTERN, read_csv_text
 
 class UnsupportedFileType(ValueError):
     """The file's suffix names no supported reader."""
@@ -32,11 +29,6 @@ class IngestResult:
     rows_written: int
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV file with a header, every column as text (empty unquoted fields null)."""
-    return spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
-
-
 def infer_column_types(df: DataFrame, skip: set[str]) -> dict[str, str]:
     """Narrowest of bigint, double, string each text column fits; a column with no values is double."""
     names = [c for c in df.columns if c not in skip]

@@ -45,6 +45,10 @@ DOUBLE_COLUMNS = ("passenger_count", "trip_distance", "fare_amount", "extra", "m
                   "congestion_surcharge", "airport_fee", "Airport_fee", "cbd_congestion_fee")
 
 CLASSIFIED_META = ["file_name", "record_id", "accepted", "reason", "column_name"]
+# Parser options: doubled quotes escape a quote, and the null token is a
+# control character no text field holds, so an unquoted empty field reads
+# as null while a quoted empty field ("") stays an empty string.
+CSV_PARSE_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "nullValue": "\u0001"}
 
 
 def trip_column_type(name: str) -> str:
@@ -161,7 +165,7 @@ def parse_fields(records: DataFrame, names: list[str]) -> DataFrame:
     to its fields.
     """
     schema = ", ".join(f"`c{i}` string" for i in range(len(names)))
-    parse = F.struct(F.from_csv(F.col("record_text"), schema, {"escape": '"', "mode": "PERMISSIVE"}).alias("p"),
+    parse = F.struct(F.from_csv(F.col("record_text"), schema, CSV_PARSE_OPTIONS).alias("p"),
                      field_count(F.col("record_text")).alias("n"))
     exploded = records.select("*", F.explode(F.array(parse)).alias("_parse"))
     cols = [F.nullif(F.col("_parse.p")[f"c{i}"], F.lit("")).alias(f"_v{i}") for i in range(len(names))]
@@ -169,6 +173,35 @@ def parse_fields(records: DataFrame, names: list[str]) -> DataFrame:
                            F.col("_parse.n").alias("_fields"), *cols)
 
 
+def text_table(records: DataFrame) -> DataFrame:
+    """The data records as a table of text columns named by each file's header.
+
+    An unquoted empty field is null; a quoted empty field stays an empty
+    string, so text written by a CSV writer reads back unchanged. Files with
+    different headers are combined by column name.
+    """
+    headers = file_headers(records)
+    data = data_records(records, headers)
+    parts = []
+    for header in header_variants(headers):
+        names = header_names(header)
+        schema = ", ".join(f"`c{i}` string" for i in range(len(names)))
+        parsed = data.where(F.col("header") == header).select(F.explode(F.array(
+            F.from_csv(F.col("record_text"), schema, CSV_PARSE_OPTIONS))).alias("_p"))
+        parts.append(parsed.select(*[F.col("_p")[f"c{i}"].alias(n) for i, n in enumerate(names)]))
+    if not parts:
+        return records.sparkSession.createDataFrame([], "value string")
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part, allowMissingColumns=True)
+    return out
+
+
+def read_csv_text(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+    """CSV files with a header as a table of text columns (see ``text_table``)."""
+    return text_table(scan_csv_records(spark, paths))
+
+
 def classify_variant(records: DataFrame, names: list[str], type_of=trip_column_type) -> DataFrame:
     """Classify records sharing one header: accepted with typed values, or rejected with a reason.
 
