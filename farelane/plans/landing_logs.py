@@ -64,3 +64,39 @@ SELECT taxi_type, logical_date, lower(trim(arg_max(state, (started_at, run_id)))
        COUNT(*) AS runs, COALESCE(BOOL_OR(lower(trim(state)) = 'success'), FALSE) AS ever_succeeded
 FROM load_runs GROUP BY 1, 2
 """
+
+
+def landing_load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per taxi type and month of the monthly CSV files: did the file land, and did a load succeed?
+
+    ``status`` is ``complete`` (landed and loaded), ``landed_not_loaded`` (the
+    file is in the raw area but no run succeeded), ``loaded_not_landed`` (a
+    run succeeded with no successful landing logged) or ``missing`` (logged
+    attempts, but neither happened).
+    """
+    landings = (read_table(spark, data_dir, "file_landings").where(F.col("file_name").endswith(".csv.gz"))
+                .groupBy("taxi_type", "source_month")
+                .agg(F.coalesce(F.max(F.col("status") == "ok"), F.lit(False)).alias("landed")))
+    runs = (read_table(spark, data_dir, "load_runs")
+            .groupBy("taxi_type", F.date_format("logical_date", "yyyy-MM").alias("source_month"))
+            .agg(F.coalesce(F.max(normalized_state() == "success"), F.lit(False)).alias("loaded")))
+    both = landings.join(runs, ["taxi_type", "source_month"], "full_outer")
+    landed = F.coalesce(F.col("landed"), F.lit(False))
+    loaded = F.coalesce(F.col("loaded"), F.lit(False))
+    status = (F.when(landed & loaded, F.lit("complete")).when(landed, F.lit("landed_not_loaded"))
+              .when(loaded, F.lit("loaded_not_landed")).otherwise(F.lit("missing")))
+    return both.select("taxi_type", "source_month", landed.alias("landed"), loaded.alias("loaded"),
+                       status.alias("status"))
+
+
+LANDING_LOAD_RECONCILIATION_SQL = """
+WITH l AS (SELECT taxi_type, source_month, COALESCE(BOOL_OR(status = 'ok'), FALSE) AS landed
+           FROM file_landings WHERE file_name LIKE '%.csv.gz' GROUP BY 1, 2),
+r AS (SELECT taxi_type, strftime(logical_date, '%Y-%m') AS source_month,
+             COALESCE(BOOL_OR(lower(trim(state)) = 'success'), FALSE) AS loaded FROM load_runs GROUP BY 1, 2),
+j AS (SELECT COALESCE(l.taxi_type, r.taxi_type) AS taxi_type, COALESCE(l.source_month, r.source_month) AS source_month,
+             COALESCE(landed, FALSE) AS landed, COALESCE(loaded, FALSE) AS loaded
+      FROM l FULL OUTER JOIN r ON l.taxi_type = r.taxi_type AND l.source_month = r.source_month)
+SELECT *, CASE WHEN landed AND loaded THEN 'complete' WHEN landed THEN 'landed_not_loaded'
+               WHEN loaded THEN 'loaded_not_landed' ELSE 'missing' END AS status FROM j
+"""

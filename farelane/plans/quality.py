@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelane.functions.columns import file_month
+from farelane.functions.columns import as_money, file_month
 from farelane.operators.joins import checked_broadcast
 from farelane.plans.common import yellow, zones
 from farelane.session import work_dir
@@ -206,3 +206,29 @@ SELECT * EXCLUDE (ms, pu_ok, do_ok, reason), reason FROM (
     WHEN pu_ok IS NOT TRUE OR do_ok IS NOT TRUE THEN 'unknown_zone'
   END AS reason FROM t) WHERE reason IS NOT NULL
 """
+
+
+FARE_COMPONENTS = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge",
+                   "congestion_surcharge", "Airport_fee"]
+
+
+def fare_component_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per monthly file: trips whose total differs from the sum of its fare components.
+
+    Components are added exactly as two-decimal values with a missing
+    component counted as zero; ``max_gap`` is the largest absolute
+    difference in the file.
+    """
+    components = None
+    for c in FARE_COMPONENTS:
+        part = F.coalesce(as_money(c), F.lit(0).cast("decimal(20,2)"))
+        components = part if components is None else components + part
+    gap = F.abs(as_money("total_amount") - components)
+    return (yellow(spark, data_dir).groupBy("source_file")
+            .agg(F.count("*").alias("rows"), F.count_if(gap != 0).alias("mismatched"),
+                 F.max(gap).cast("double").alias("max_gap")))
+
+
+FARE_COMPONENT_CHECK_SQL = "SELECT source_file, COUNT(*) AS rows, COUNT(*) FILTER (WHERE g <> 0) AS mismatched, " \
+    "MAX(g)::DOUBLE AS max_gap FROM (SELECT source_file, abs(CAST(total_amount AS DECIMAL(20,2)) - (" + " + ".join(
+        f'COALESCE(CAST("{c}" AS DECIMAL(20,2)), 0)' for c in FARE_COMPONENTS) + ")) AS g FROM yellow_trips) GROUP BY 1"

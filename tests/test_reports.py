@@ -38,6 +38,8 @@ CASES = [
     (landing_logs.landing_attempt_summary, landing_logs.LANDING_ATTEMPT_SUMMARY_SQL),
     (landing_logs.audit_landing, landing_logs.AUDIT_LANDING_SQL),
     (landing_logs.latest_load_state, landing_logs.LATEST_LOAD_STATE_SQL),
+    (landing_logs.landing_load_reconciliation, landing_logs.LANDING_LOAD_RECONCILIATION_SQL),
+    (quality.fare_component_check, quality.FARE_COMPONENT_CHECK_SQL),
 ]
 
 
