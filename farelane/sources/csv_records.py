@@ -98,17 +98,86 @@ def typed_value(value: Column, type_name: str) -> Column:
 # Files to records
 # ---------------------------------------------------------------------------
 
+NON_SPLITTABLE_SUFFIXES = (".gz",)
+
+
+def _records_from_ordered_lines(batches):
+    """Assemble records from the lines of whole files, read in order (one pass, bounded memory).
+
+    A record continues onto the next line while it has an open quote. The
+    only state carried between lines is the open record, its number and the
+    quote parity; records are emitted as soon as the next one starts.
+    """
+    import numpy as np
+    import pandas as pd
+
+    path, name, rec, parity, pending = None, None, 0, 0, None
+    for pdf in batches:
+        out_name, out_id, out_text = [], [], []
+
+        def emit(file_name, record_id, text):
+            out_name.append(file_name)
+            out_id.append(record_id)
+            out_text.append(text)
+
+        if len(pdf):
+            paths = pdf["_path"].to_numpy(dtype=object)
+            names = pdf["file_name"].to_numpy(dtype=object)
+            lines = pdf["_line"].fillna("")
+            odd = (lines.str.count('"').to_numpy() % 2).astype(np.int64)
+            change = np.flatnonzero(paths[1:] != paths[:-1]) + 1
+            bounds = [0, *change.tolist(), len(pdf)]
+            for a, b in zip(bounds[:-1], bounds[1:]):
+                if paths[a] != path:
+                    if pending is not None:
+                        emit(name, rec, pending)
+                    path, name, rec, parity, pending = paths[a], names[a], 0, 0, None
+                seg = odd[a:b]
+                before = (parity + np.cumsum(seg) - seg) % 2
+                ids = rec + np.cumsum(before == 0)
+                grouped = pd.Series(lines.iloc[a:b].to_numpy(dtype=object)).groupby(ids, sort=False).agg("\n".join)
+                gid, gtext = grouped.index.to_numpy(), grouped.to_numpy(dtype=object)
+                if len(gid) and gid[0] == rec:
+                    pending = gtext[0] if pending is None else pending + "\n" + gtext[0]
+                    gid, gtext = gid[1:], gtext[1:]
+                if len(gid):
+                    if pending is not None:
+                        emit(name, rec, pending)
+                    for record_id, text in zip(gid[:-1], gtext[:-1]):
+                        emit(name, int(record_id), text)
+                    rec, pending = int(gid[-1]), gtext[-1]
+                parity = int((parity + seg.sum()) % 2)
+        if out_name:
+            yield pd.DataFrame({"file_name": out_name, "record_id": pd.Series(out_id, dtype="int64"),
+                                "record_text": out_text})
+    if pending is not None:
+        yield pd.DataFrame({"file_name": [name], "record_id": pd.Series([rec], dtype="int64"),
+                            "record_text": [pending]})
+
+
 def scan_csv_records(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """Split CSV files (plain or gzip) into records ``(file_name, record_id, record_text)``.
 
     Lines are read by Spark's text source. A record continues onto the next
-    line while it has an open quote, so each line's quote count is summed in
-    file order (a running window per file, ordered by split offset and read
-    position) to find where records start; only lines of multi-line records
-    are regrouped. ``record_id`` is the 1-based record number in its file,
-    blank records included, so the header is record 1.
+    line while it has an open quote. ``record_id`` is the 1-based record
+    number in its file, blank records included, so the header is record 1.
+
+    Compressed files cannot be split, so each one is read whole and in
+    order by a single scan task; records are then assembled in that same
+    task by a streaming pass (``mapInPandas``), with no shuffle and memory
+    bounded by one record. Splittable plain files may span several tasks, so
+    their quote parity is summed in file order by a running window per file
+    (ordered by split offset and read position) and only the lines of
+    multi-line records are regrouped.
     """
-    lines = (spark.read.text(paths)
+    path_list = [paths] if isinstance(paths, str) else list(paths)
+    lines = spark.read.text(path_list)
+    if path_list and all(p.endswith(NON_SPLITTABLE_SUFFIXES) for p in path_list):
+        ordered = lines.select(F.col("_metadata.file_path").alias("_path"),
+                               F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("_line"))
+        return ordered.mapInPandas(_records_from_ordered_lines,
+                                   "file_name string, record_id long, record_text string")
+    lines = (lines
              .select(F.col("_metadata.file_path").alias("_path"),
                      F.col("_metadata.file_name").alias("file_name"),
                      F.col("_metadata.file_block_start").alias("_block"),

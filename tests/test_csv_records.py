@@ -80,10 +80,13 @@ def test_detected_types_match_reference(spark, folder):
     assert got == want
 
 
-def test_scan_round_trip_matches_records(spark, scratch):
+@pytest.mark.parametrize("with_plain_file", [False, True])
+def test_scan_round_trip_matches_records(spark, scratch, with_plain_file):
     records = read_table(spark, data_dir("odd"), "csv_records")
     names = [r[0] for r in records.select("file_name").distinct().collect()]
-    chosen = sorted(names)[:6] + ["taxi_zone_lookup.csv"]
+    chosen = [n for n in sorted(names) if n.endswith(".gz")]
+    if with_plain_file:
+        chosen = chosen[:6] + ["taxi_zone_lookup.csv"]
     expected = {}
     for name in set(chosen):
         texts = [r["record_text"] for r in records.where(F.col("file_name") == name)
