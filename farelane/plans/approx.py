@@ -43,8 +43,8 @@ def approx_heavy_pickup_zones(spark: SparkSession, data_dir: str, share: float =
     the whole aggregation state; the counts are exact, which meets any
     error allowance, and the total comes from the same pass.
     """
-    per_id = yellow(spark, data_dir).groupBy("PULocationID").agg(F.count("*").alias("trips"))
-    total = per_id.agg(F.sum("trips").alias("n"))
-    return (per_id.crossJoin(F.broadcast(total))
-            .where(F.col("trips") >= F.lit(share) * F.col("n"))
-            .select("PULocationID", "trips"))
+    trips = yellow(spark, data_dir)
+    per_id = trips.groupBy("PULocationID").agg(F.count("*").alias("trips"))
+    # The total is a scalar subquery over a column-less scan (row counts only).
+    total = trips.agg(F.count("*")).scalar()
+    return per_id.where(F.col("trips") >= F.lit(share) * total)

@@ -99,9 +99,9 @@ def distinct_pickup_ids(df: DataFrame) -> DataFrame:
 
 def distinct_external_vs_native(spark: SparkSession, external: str, native: str) -> DataFrame:
     """Distinct non-null pickup zone ids on the external and the native table, side by side."""
-    ext = distinct_pickup_ids(read_external_table(spark, external)).select(F.col("n").alias("external_count"))
-    nat = distinct_pickup_ids(spark.table(native)).select(F.col("n").alias("native_count"))
-    return ext.crossJoin(nat)
+    ext = distinct_pickup_ids(read_external_table(spark, external)).scalar()
+    nat = distinct_pickup_ids(spark.table(native)).scalar()
+    return spark.range(1).select(ext.alias("external_count"), nat.alias("native_count"))
 
 
 def layout_summary(df: DataFrame, layout: str) -> DataFrame:

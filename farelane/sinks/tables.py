@@ -11,19 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-# Writers per partition value: a hot month or day is spread over this many
-# tasks (and files) instead of landing in one task.
-WRITERS_PER_PARTITION = 8
+def balanced_for_partitioned_write(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Group rows by the partition columns for writing, with skew handled at runtime.
 
-
-def spread_by_partition(df: DataFrame, partition_by: list[str], writers: int = WRITERS_PER_PARTITION) -> DataFrame:
-    """Shuffle rows so each partition value is written by at most ``writers`` tasks.
-
-    The spread key is a hash of the whole row, which is deterministic, so a
-    retried task sends every row to the same writer as the first attempt.
+    The ``rebalance`` hint shuffles by the partition columns and lets
+    adaptive execution split a partition value that is much larger than the
+    rest (a hot month or day is written by several tasks, as several files)
+    and merge small ones, so files come out of a reasonable size.
     """
-    spread = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(writers))
-    return df.repartition(*[F.col(f"`{c}`") for c in partition_by], spread)
+    return df.hint("rebalance", *partition_by)
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
@@ -31,7 +27,7 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     """Write ``df`` to ``path`` and return a fresh read of what was written."""
     out = df
     if partition_by:
-        out = spread_by_partition(out, partition_by)
+        out = balanced_for_partitioned_write(out, partition_by)
     if sort_within:
         out = out.sortWithinPartitions(*sort_within)
     writer = out.write.mode(mode)
@@ -56,7 +52,7 @@ def replace_table(df: DataFrame, name: str, partition_by: list[str] | None = Non
     """
     out = df
     if partition_by:
-        out = spread_by_partition(out, partition_by)
+        out = balanced_for_partitioned_write(out, partition_by)
     if sort_within:
         out = out.sortWithinPartitions(*sort_within)
     writer = out.write.mode("overwrite").format("parquet")
