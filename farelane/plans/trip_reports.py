@@ -36,24 +36,32 @@ FROM yellow_trips GROUP BY 1
 """
 
 
-def zone_revenue_by_pickup(trips: DataFrame, zone_table: DataFrame, keys: list[str]) -> DataFrame:
+def zone_revenue_by_pickup(trips: DataFrame, zone_table: DataFrame, keys: list[str],
+                           derived: dict | None = None) -> DataFrame:
     """Trips and exact revenue per ``keys`` and pickup zone name.
 
     Aggregates by ``keys`` and ``PULocationID`` first, then names the ids and
     re-aggregates by name, so ids sharing a name merge and unknown ids drop.
+    ``derived`` maps output names to expressions over ``keys``; they are
+    computed on the aggregated rows (not per trip) and replace ``keys``.
     """
     per_id = (trips.groupBy(*keys, "PULocationID")
               .agg(F.count("*").alias("trips"), money_sum("total_amount").alias("revenue")))
+    group = keys
+    if derived:
+        per_id = per_id.select(*[e.alias(n) for n, e in derived.items()], "PULocationID", "trips", "revenue")
+        group = list(derived)
     named = join_zone(per_id, zone_table, "PULocationID", "pickup")
-    return (named.groupBy(*keys, F.col("pickup_zone"))
+    return (named.groupBy(*group, F.col("pickup_zone"))
             .agg(F.sum("trips").alias("trips"), F.sum("revenue").alias("revenue")))
 
 
 def zone_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and revenue per file month and pickup zone name."""
-    per_file = zone_revenue_by_pickup(yellow(spark, data_dir), zones(spark, data_dir), ["source_file"])
-    return (per_file.groupBy(file_month("source_file").alias("source_month"), "pickup_zone")
-            .agg(F.sum("trips").alias("trips"), F.sum("revenue").cast("double").alias("total_revenue")))
+    per_month = zone_revenue_by_pickup(yellow(spark, data_dir), zones(spark, data_dir), ["source_file"],
+                                       {"source_month": file_month("source_file")})
+    return per_month.select("source_month", "pickup_zone", "trips",
+                            F.col("revenue").cast("double").alias("total_revenue"))
 
 
 ZONE_REVENUE_BY_MONTH_SQL = """
