@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from farelane.plans import csv_reports
 from farelane.sources import csv_records as C
 from farelane.sources.tables import read_table
-from tests import csv_reference as ref
+from tests import csv_rules_python as rules
 from tests.conftest import data_dir
 
 # A small malformed file: short rows, long rows, a bad number, quoted commas and line breaks.
@@ -51,11 +51,11 @@ def _spark_rejects(df):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_rejects_and_profile_match_reference(spark, folder):
+def test_rejects_and_profile_match_plain_python(spark, folder):
     path = data_dir(folder)
     rows = [tuple(r) for r in csv_reports.trip_file_records(spark, path)
             .select("record_id", "file_name", "record_text").collect()]
-    judged = list(ref.classify(rows, C.trip_column_type))
+    judged = list(rules.classify(rows, C.trip_column_type))
     want = sorted((f, rid, reason, col) for f, rid, reason, col, _ in judged if reason)
     assert _spark_rejects(csv_reports.csv_rejected_records(spark, path)) == want
 
@@ -70,11 +70,11 @@ def test_rejects_and_profile_match_reference(spark, folder):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_detected_types_match_reference(spark, folder):
+def test_detected_types_match_plain_python(spark, folder):
     path = data_dir(folder)
     rows = [tuple(r) for r in csv_reports.trip_file_records(spark, path)
             .select("record_id", "file_name", "record_text").collect()]
-    want = ref.detect(rows)
+    want = rules.detect(rows)
     got = {(r["file_name"], r["column_name"]): (r["position"], r["detected_type"])
            for r in csv_reports.csv_schema_detect(spark, path).collect()}
     assert got == want
