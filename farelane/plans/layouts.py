@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from farelane.functions.columns import money_sum, ts
 from farelane.plans.common import yellow
+from farelane.sinks.conf import session_conf
 from farelane.sinks.tables import replace_table
 
 TIME_COLUMN_PROPERTY = "farelane.time_column"
@@ -88,9 +89,29 @@ def vendors_in_range(spark: SparkSession, table: str, low: str = "2024-03-01 00:
     return read_time_range(spark, table, "tpep_dropoff_datetime", low, high).select("VendorID").distinct()
 
 
+# Reading Parquet with the V2 source and aggregate pushdown lets COUNT(*)
+# be answered from file footers (``PushedAggregation: [COUNT(*)]``).
+FOOTER_COUNT_CONF = {"spark.sql.sources.useV1SourceList": "avro,csv,json,kafka,orc,text",
+                     "spark.sql.parquet.aggregatePushdown": "true"}
+
+
+def table_location(spark: SparkSession, table: str) -> str | None:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where(F.col("col_name") == "Location").collect()
+    return rows[0]["data_type"] if rows else None
+
+
+def footer_row_count(spark: SparkSession, path: str) -> int:
+    """Rows of the Parquet files under ``path``, summed from their footers; no data page is read."""
+    with session_conf(spark, FOOTER_COUNT_CONF):
+        return spark.read.parquet(path).agg(F.count("*")).first()[0]
+
+
 def table_row_count(spark: SparkSession, table: str) -> DataFrame:
-    """Row count of a table; Parquet answers it from row-group metadata (no column is read)."""
-    return spark.table(table).agg(F.count("*").alias("total_rows"))
+    """Row count of a Parquet table, answered from file metadata whatever the file layout."""
+    location = table_location(spark, table)
+    if location is None:
+        return spark.table(table).agg(F.count("*").alias("total_rows"))
+    return spark.createDataFrame([(footer_row_count(spark, location),)], "total_rows bigint")
 
 
 def distinct_pickup_ids(df: DataFrame) -> DataFrame:

@@ -68,3 +68,18 @@ def test_external_table_keeps_files_and_sees_new_ones(spark, scratch):
     assert layouts.read_external_table(spark, name).count() == 10
     spark.sql(f"DROP TABLE {name}")
     assert sorted(os.listdir(folder)) == ["m1.parquet", "m2.parquet"]
+
+
+def test_row_count_comes_from_footers(spark, scratch):
+    from farelane.sinks.conf import session_conf
+    path = f"{scratch}/counted"
+    spark.range(1234).repartition(3).write.parquet(path)
+    assert layouts.footer_row_count(spark, path) == 1234
+    with session_conf(spark, layouts.FOOTER_COUNT_CONF):
+        text = plan_text(spark.read.parquet(path).agg(F.count("*")))
+    assert "PushedAggregation: [COUNT(*)]" in text
+    # The session's own settings are restored afterwards.
+    assert "parquet" in spark.conf.get("spark.sql.sources.useV1SourceList")
+    name = f"default.cnt_{uuid.uuid4().hex[:8]}"
+    spark.range(77).write.saveAsTable(name)
+    assert layouts.table_row_count(spark, name).first()[0] == 77
