@@ -132,3 +132,17 @@ def land_files(spark: SparkSession, manifest: DataFrame, source_root: str, raw_r
     tasks = spark.sparkContext.defaultParallelism
     status = work.repartition(tasks, F.col("file_name")).mapInPandas(_land(max_attempts), schema)
     return write_parquet(status, status_path)
+
+
+def audit_landed_files(spark: SparkSession, manifest: DataFrame, raw_root: str) -> DataFrame:
+    """Manifest files (``file_name``, ``object_path``) not present under ``raw_root``.
+
+    ``raw_root`` is the same root ``land_files`` copies into; object paths
+    read ``raw/{taxi}/{year}/{file}``. The raw area is listed by Spark
+    without reading file contents and anti-joined with the manifest on the
+    object path.
+    """
+    root = raw_root.rstrip("/")
+    landed = (file_listing(spark, f"{root}/*/*/*/*")
+              .select(F.regexp_extract("path", r"(raw/[^/]+/[^/]+/[^/]+)$", 1).alias("object_path")))
+    return manifest.join(landed, "object_path", "left_anti")

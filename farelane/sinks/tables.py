@@ -63,3 +63,18 @@ def replace_table(df: DataFrame, name: str, partition_by: list[str] | None = Non
     for key, value in (properties or {}).items():
         spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{key}' = '{value}')")
     return spark.table(name)
+
+
+def create_empty_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Replace table ``name`` with an empty table of ``df``'s schema."""
+    writer = df.limit(0).write.mode("overwrite").format("parquet")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
+def append_table(df: DataFrame, name: str) -> DataFrame:
+    """Append the rows of ``df`` to table ``name`` (created if missing); rows are not deduplicated."""
+    df.write.mode("append").format("parquet").saveAsTable(name)
+    return df.sparkSession.table(name)

@@ -43,3 +43,5 @@ def test_land_files_copies_bytes_and_reports_missing(spark, scratch):
                 assert fh.read() == data
     leftovers = [f for _, _, files in os.walk(raw) for f in files if ".incoming-" in f]
     assert leftovers == []
+    audit = landing.audit_landed_files(spark, manifest, raw)
+    assert [r["file_name"] for r in audit.collect()] == ["yellow_tripdata_2021-02.csv.gz"]
