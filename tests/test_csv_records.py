@@ -14,7 +14,8 @@ from farelane.sources.tables import read_table
 from tests import csv_rules_python as rules
 from tests.conftest import data_dir
 
-# A small malformed file: short rows, long rows, a bad number, quoted commas and line breaks.
+# A small malformed file made up for the test: short rows, long rows, a bad number, quoted commas and
+# line breaks.
 MALFORMED = ["id,amt,note", "1,1.5,ok", "2,2.5", "3,3.5,x,extra", "4,bad,y", '5,5.5,"two\nlines"',
              '6,6.5,"say ""hi"", ok"', "7,7.5,x,,z", '8,"8.5"', "9,9.5,"]
 MALFORMED_TYPES = {"id": "bigint", "amt": "double", "note": "string"}

@@ -93,6 +93,7 @@ def test_running_totals_and_router_match_batch(spark, scratch):
 
 
 def test_hourly_windows_drop_late_rows(spark, scratch):
+    # Made-up pickups arriving in this order, one file each.
     rows = [(1, "2024-01-01 10:05:00"), (1, "2024-01-01 10:20:00"), (2, "2024-01-01 13:00:00"),
             (1, "2024-01-01 10:30:00"), (3, "2024-01-01 16:00:00")]
     df = spark.createDataFrame(rows, "PULocationID long, t string").select(
