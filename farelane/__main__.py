@@ -18,7 +18,7 @@ REPORTS = {
         trip_reports.daily_trip_summary, trip_reports.zone_revenue_by_month, trip_reports.top_revenue_zones,
         trip_reports.zone_pair_trip_counts, trip_reports.hourly_pickups_by_zone, trip_reports.payment_type_totals,
         trip_reports.daily_dropoff_vendor_counts, trip_reports.short_trip_share_by_zone,
-        trip_reports.zero_fare_count, green_questions.short_trip_count, green_questions.longest_trip_day,
+        trip_reports.zero_fare_count, trip_reports.zone_revenue_share_by_borough, green_questions.short_trip_count, green_questions.longest_trip_day,
         green_questions.top_revenue_zone, green_questions.top_tip_dropoff_zone,
         green_questions.max_tip_by_zone_pair, green_questions.top_tip_dropoff_per_pickup_zone,
         green_questions.daily_zone_revenue, green_questions.longest_trip_day_per_month,

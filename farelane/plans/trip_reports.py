@@ -184,3 +184,36 @@ def zero_fare_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ZERO_FARE_COUNT_SQL = "SELECT COUNT(*) AS trips FROM yellow_trips WHERE fare_amount = 0"
+
+
+def zone_revenue_share_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pickup zone name's share of its borough's exact revenue, per file month.
+
+    Trips are aggregated per (file, zone id) before the zone join; the
+    borough totals are a window over those aggregated rows, partitioned by
+    (month, borough), so no window ever sees raw trips.
+    """
+    per_id = (yellow(spark, data_dir).groupBy("source_file", "PULocationID")
+              .agg(money_sum("total_amount").alias("revenue"))
+              .select(file_month("source_file").alias("source_month"), "PULocationID", "revenue"))
+    named = join_zone(per_id, zones(spark, data_dir), "PULocationID", "pickup", attributes=("Zone", "Borough"))
+    per_zone = (named.groupBy("source_month", F.col("pickup_borough").alias("borough"), "pickup_zone")
+                .agg(F.sum("revenue").alias("revenue")))
+    borough_total = F.sum("revenue").over(Window.partitionBy("source_month", "borough"))
+    return per_zone.select("source_month", "borough", "pickup_zone",
+                           F.col("revenue").cast("double").alias("total_revenue"),
+                           F.when(borough_total != 0, (F.col("revenue") / borough_total).cast("double"))
+                           .alias("revenue_share"))
+
+
+ZONE_REVENUE_SHARE_BY_BOROUGH_SQL = """
+WITH z AS (
+  SELECT regexp_extract(t.source_file, '(\\d{4}-\\d{2})', 1) AS source_month, l.Borough AS borough,
+         l.Zone AS pickup_zone, SUM(CAST(t.total_amount AS DECIMAL(20,2))) AS revenue
+  FROM yellow_trips t JOIN zone_lookup l ON t.PULocationID = l.LocationID GROUP BY 1, 2, 3)
+SELECT source_month, borough, pickup_zone, CAST(revenue AS DOUBLE) AS total_revenue,
+       CASE WHEN SUM(revenue) OVER (PARTITION BY source_month, borough) <> 0
+            THEN CAST(revenue AS DOUBLE) / CAST(SUM(revenue) OVER (PARTITION BY source_month, borough) AS DOUBLE)
+       END AS revenue_share
+FROM z
+"""

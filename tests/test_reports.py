@@ -17,6 +17,7 @@ CASES = [
     (trip_reports.daily_dropoff_vendor_counts, trip_reports.DAILY_DROPOFF_VENDOR_COUNTS_SQL),
     (trip_reports.short_trip_share_by_zone, trip_reports.SHORT_TRIP_SHARE_BY_ZONE_SQL),
     (trip_reports.zero_fare_count, trip_reports.ZERO_FARE_COUNT_SQL),
+    (trip_reports.zone_revenue_share_by_borough, trip_reports.ZONE_REVENUE_SHARE_BY_BOROUGH_SQL),
     (green_questions.short_trip_count, green_questions.SHORT_TRIP_COUNT_SQL),
     (green_questions.longest_trip_day, green_questions.LONGEST_TRIP_DAY_SQL),
     (green_questions.top_revenue_zone, green_questions.TOP_REVENUE_ZONE_SQL),
