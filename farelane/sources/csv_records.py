@@ -27,7 +27,6 @@ import io
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farelane.operators.joins import checked_broadcast
 
 # Patterns a non-empty field must match to be read as its column's type.
 BIGINT_PATTERN = r"^[+-]?[0-9]+$"
@@ -203,6 +202,11 @@ def scan_csv_records(spark: SparkSession, paths: list[str] | str) -> DataFrame:
 # Headers
 # ---------------------------------------------------------------------------
 
+HEADER_SCHEMA = "file_name string, header_id long, header string"
+# Files per load whose headers are broadcast; beyond this the header table is joined normally.
+BROADCAST_MAX_FILES = 100_000
+
+
 def file_headers(records: DataFrame) -> DataFrame:
     """One row per file: its header record text and id (the smallest id)."""
     return records.groupBy("file_name").agg(
@@ -210,14 +214,26 @@ def file_headers(records: DataFrame) -> DataFrame:
         F.min_by("record_text", "record_id").alias("header"))
 
 
-def header_variants(headers: DataFrame) -> list[str]:
-    """The distinct header texts; a handful of schema versions, not data."""
-    return sorted(r["header"] for r in headers.select("header").distinct().collect())
+def collect_headers(records: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The header table (one small row per file, computed once) and its distinct header texts.
+
+    Headers are metadata: one row per file, a few thousand at most for
+    years of monthly files. Fetching them once fixes the exact size of the
+    table that is broadcast and the list of schema variants to parse.
+    """
+    import pandas as pd
+
+    rows = file_headers(records).collect()
+    local = pd.DataFrame([tuple(r) for r in rows], columns=["file_name", "header_id", "header"])
+    headers = records.sparkSession.createDataFrame(local, HEADER_SCHEMA)
+    if len(rows) <= BROADCAST_MAX_FILES:
+        headers = F.broadcast(headers)
+    return headers, sorted({r["header"] for r in rows if r["header"] is not None})
 
 
 def data_records(records: DataFrame, headers: DataFrame) -> DataFrame:
     """Non-blank records after each file's header, tagged with the header text."""
-    tagged = records.join(checked_broadcast(headers), "file_name")
+    tagged = records.join(headers, "file_name")
     return tagged.where((F.col("record_id") > F.col("header_id")) & ~is_blank(F.col("record_text")))
 
 
@@ -249,10 +265,10 @@ def text_table(records: DataFrame) -> DataFrame:
     string, so text written by a CSV writer reads back unchanged. Files with
     different headers are combined by column name.
     """
-    headers = file_headers(records)
+    headers, variants = collect_headers(records)
     data = data_records(records, headers)
     parts = []
-    for header in header_variants(headers):
+    for header in variants:
         names = header_names(header)
         schema = ", ".join(f"`c{i}` string" for i in range(len(names)))
         parsed = data.where(F.col("header") == header).select(F.explode(F.array(
@@ -287,21 +303,28 @@ def classify_variant(records: DataFrame, names: list[str], type_of=trip_column_t
     first = F.array_position(flags, True)
     first_bad = F.when(first > 0, F.element_at(F.array(*[F.lit(n) for n in names]), first.cast("int")))
     reason = F.when(too_many, F.lit("too_many_fields")).when(first > 0, F.lit("bad_value"))
-    judged = (parsed.withColumn("_first_bad", first_bad)
-              .withColumn("reason", reason)
-              .withColumn("column_name", F.when(~too_many, F.col("_first_bad"))))
+    # The verdict also comes out of a one-element generator, so a later
+    # filter on it reads the computed value instead of re-running every check.
+    verdict = F.struct(reason.alias("reason"), F.when(~too_many, first_bad).alias("column_name"))
+    judged = (parsed.select("*", F.explode(F.array(verdict)).alias("_verdict"))
+              .withColumn("reason", F.col("_verdict.reason"))
+              .withColumn("column_name", F.col("_verdict.column_name")))
     accepted = F.col("reason").isNull()
     typed = [F.when(accepted, typed_value(F.col(f"_v{i}"), t)).alias(n)
              for i, (n, t) in enumerate(zip(names, types))]
     return judged.select("file_name", "record_id", accepted.alias("accepted"), "reason", "column_name", *typed)
 
 
-def classify_records(records: DataFrame, type_of=trip_column_type) -> list[tuple[list[str], DataFrame]]:
-    """Classify every data record of every file, one result per header variant."""
-    headers = file_headers(records)
+def classify_records(records: DataFrame, type_of=trip_column_type,
+                     headers: tuple[DataFrame, list[str]] | None = None) -> list[tuple[list[str], DataFrame]]:
+    """Classify every data record of every file, one result per header variant.
+
+    ``headers`` is the result of ``collect_headers`` when the caller already has it.
+    """
+    headers, variants = headers or collect_headers(records)
     data = data_records(records, headers)
     out = []
-    for header in header_variants(headers):
+    for header in variants:
         names = header_names(header)
         out.append((names, classify_variant(data.where(F.col("header") == header), names, type_of)))
     return out
@@ -316,15 +339,16 @@ def rejected_records(records: DataFrame) -> DataFrame:
 
 def file_profile(records: DataFrame, budget: int = 1000) -> DataFrame:
     """Per file: data records, accepted, rejected, whether rejects exceed ``budget``, first rejected id."""
+    headers = collect_headers(records)
     parts = [c.groupBy("file_name").agg(
         F.count("*").alias("records"), F.count_if("accepted").alias("accepted"),
         F.count_if(~F.col("accepted")).alias("rejected"),
         F.min(F.when(~F.col("accepted"), F.col("record_id"))).alias("first_rejected_id"))
-        for _, c in classify_records(records)]
+        for _, c in classify_records(records, headers=headers)]
     schema = "file_name string, records bigint, accepted bigint, rejected bigint, first_rejected_id bigint"
     # Files holding only a header have no data records; they still get a row.
     per_file = _union(parts, schema, records)
-    files = file_headers(records).select("file_name")
+    files = headers[0].select("file_name")
     out = files.join(per_file, "file_name", "left")
     zero = F.lit(0).cast("bigint")
     return out.select("file_name", F.coalesce("records", zero).alias("records"),
@@ -341,10 +365,10 @@ def detect_schema(records: DataFrame) -> DataFrame:
     fields than the header. One aggregate per header variant computes every
     column's verdict; the small result is then unpivoted.
     """
-    headers = file_headers(records)
+    headers, variants = collect_headers(records)
     data = data_records(records, headers)
     parts = []
-    for header in header_variants(headers):
+    for header in variants:
         names = header_names(header)
         parsed = parse_fields(data.where(F.col("header") == header), names)
         fits = parsed.where(F.col("_fields") <= F.lit(len(names)))
