@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 from farelane.functions.columns import file_month, money_sum
 from farelane.operators.joins import checked_broadcast, join_zone
 from farelane.plans.common import zones
-from farelane.sources.tables import trips_with_type
+from farelane.sources.tables import trips_with_type, with_file_month
 
 
 def monthly_trip_counts_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per taxi type and file month, whatever the rows' timestamps."""
-    return (trips_with_type(spark, data_dir, [])
-            .groupBy("taxi_type", "source_month").agg(F.count("*").alias("trips")))
+    per_file = trips_with_type(spark, data_dir, []).groupBy("taxi_type", "source_file").agg(
+        F.count("*").alias("trips"))
+    return (with_file_month(per_file).groupBy("taxi_type", "source_month")
+            .agg(F.sum("trips").alias("trips")))
 
 
 MONTHLY_TRIP_COUNTS_BY_TYPE_SQL = """
@@ -32,9 +34,11 @@ GROUP BY 1, 2
 
 def vendor_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and exact revenue per taxi type, file month and vendor (null vendor is a group)."""
-    return (trips_with_type(spark, data_dir, ["VendorID", "total_amount"])
-            .groupBy("taxi_type", "source_month", "VendorID")
-            .agg(F.count("*").alias("trips"), money_sum("total_amount").cast("double").alias("total_revenue")))
+    per_file = (trips_with_type(spark, data_dir, ["VendorID", "total_amount"])
+                .groupBy("taxi_type", "source_file", "VendorID")
+                .agg(F.count("*").alias("trips"), money_sum("total_amount").alias("revenue")))
+    return (with_file_month(per_file).groupBy("taxi_type", "source_month", "VendorID")
+            .agg(F.sum("trips").alias("trips"), F.sum("revenue").cast("double").alias("total_revenue")))
 
 
 VENDOR_MONTH_COUNTS_SQL = """
@@ -48,9 +52,10 @@ GROUP BY 1, 2, 3
 
 def borough_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and exact revenue per taxi type, file month and pickup borough."""
-    per_id = (trips_with_type(spark, data_dir, ["PULocationID", "total_amount"])
-              .groupBy("taxi_type", "source_month", "PULocationID")
-              .agg(F.count("*").alias("trips"), money_sum("total_amount").alias("revenue")))
+    per_id = with_file_month(
+        trips_with_type(spark, data_dir, ["PULocationID", "total_amount"])
+        .groupBy("taxi_type", "source_file", "PULocationID")
+        .agg(F.count("*").alias("trips"), money_sum("total_amount").alias("revenue")))
     named = join_zone(per_id, zones(spark, data_dir), "PULocationID", "pickup", attributes=("Borough",))
     return (named.groupBy("taxi_type", "source_month", F.col("pickup_borough").alias("borough"))
             .agg(F.sum("trips").alias("trips"), F.sum("revenue").cast("double").alias("total_revenue")))
@@ -67,16 +72,24 @@ GROUP BY 1, 2, 3
 
 
 def stray_month_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per monthly file, rows whose pickup falls outside the file's month (null pickups too)."""
+    """Per monthly file, rows whose pickup falls outside the file's month (null pickups too).
+
+    Rows are first counted per (file, calendar month of the pickup), a cheap
+    per-row truncation; whether a group is stray is then decided on those
+    few groups by comparing its month with the month in the file name.
+    """
     rows = trips_with_type(spark, data_dir, ["source_file", "pickup_datetime"]).withColumnRenamed(
         "pickup_datetime", "pickup")
-    start = F.to_timestamp_ntz(F.concat(file_month("source_file"), F.lit("-01 00:00:00")))
-    end = start + F.expr("INTERVAL 1 MONTH")
-    stray = F.col("pickup").isNull() | (F.col("pickup") < start) | (F.col("pickup") >= end) | start.isNull()
-    stray_pickup = F.when(stray, F.col("pickup"))
-    return (rows.groupBy("source_file")
-            .agg(F.count_if(stray).alias("stray_rows"), F.count("*").alias("rows"),
-                 F.min(stray_pickup).alias("earliest_pickup"), F.max(stray_pickup).alias("latest_pickup"))
+    per_month = (rows.groupBy("source_file", F.date_trunc("month", "pickup").alias("pickup_month"))
+                 .agg(F.count("*").alias("n"), F.min("pickup").alias("lo"), F.max("pickup").alias("hi")))
+    file_start = F.to_timestamp_ntz(F.concat(file_month("source_file"), F.lit("-01 00:00:00")))
+    stray = (F.col("pickup_month").isNull() | file_start.isNull()
+             | (F.col("pickup_month").cast("timestamp_ntz") != file_start))
+    return (per_month.groupBy("source_file")
+            .agg(F.sum(F.when(stray, F.col("n")).otherwise(F.lit(0))).alias("stray_rows"),
+                 F.sum("n").alias("rows"),
+                 F.min(F.when(stray, F.col("lo"))).alias("earliest_pickup"),
+                 F.max(F.when(stray, F.col("hi"))).alias("latest_pickup"))
             .where(F.col("stray_rows") > 0))
 
 

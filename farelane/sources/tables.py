@@ -27,21 +27,27 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def trips_with_type(spark: SparkSession, data_dir: str, columns: list[str],
                     taxi_types: tuple[str, ...] = ("yellow", "green")) -> DataFrame:
-    """Both trip tables stacked with ``taxi_type`` and the file month.
+    """Both trip tables stacked with ``taxi_type`` and ``source_file``.
 
     ``columns`` may use the neutral names ``pickup_datetime`` and
     ``dropoff_datetime``, which map to each type's own timestamp columns.
-    Each branch reads only the columns asked for.
+    Each branch reads only the columns asked for. Reports group by
+    ``source_file`` and derive the file month on their aggregated rows
+    (``with_file_month``), so no per-trip string parsing is needed.
     """
     parts = []
     for taxi in taxi_types:
         pickup, dropoff = TRIP_TIME_COLUMNS[taxi]
         rename = {"pickup_datetime": pickup, "dropoff_datetime": dropoff}
         trips = read_table(spark, data_dir, f"{taxi}_trips")
-        cols = [F.col(rename.get(c, c)).alias(c) for c in columns]
-        parts.append(trips.select(F.lit(taxi).alias("taxi_type"),
-                                  file_month("source_file").alias("source_month"), *cols))
+        cols = [F.col(rename.get(c, c)).alias(c) for c in columns if c != "source_file"]
+        parts.append(trips.select(F.lit(taxi).alias("taxi_type"), "source_file", *cols))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def with_file_month(df: DataFrame) -> DataFrame:
+    """Replace ``source_file`` with ``source_month`` (``YYYY-MM`` from the file name)."""
+    return df.withColumn("source_month", file_month("source_file")).drop("source_file")
