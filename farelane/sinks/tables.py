@@ -8,7 +8,6 @@ executor only re-runs its tasks.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def balanced_for_partitioned_write(df: DataFrame, partition_by: list[str]) -> DataFrame:

@@ -6,7 +6,6 @@ import os
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from farelane.functions.coerce import coerce_nullable_int, normalize_datetimes
 from farelane.plans import ingest
