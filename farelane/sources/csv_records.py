@@ -154,6 +154,124 @@ def _records_from_ordered_lines(batches):
                             "record_text": [pending]})
 
 
+def _split_keys(pdf):
+    return (pdf["_path"].astype(str) + "|" + pdf["_block"].astype(str)).to_numpy(dtype=object)
+
+
+def _runs(keys):
+    """``(start, end)`` of each run of equal keys, in order."""
+    import numpy as np
+
+    bounds = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
+    return list(zip(bounds[:-1], bounds[1:]))
+
+
+def _odd_quotes(lines):
+    import numpy as np
+
+    return (lines.str.count('"').to_numpy() % 2).astype(np.int64)
+
+
+def _split_summaries(batches):
+    """One row per file split: its lines, record starts when entered outside quotes, quote parity.
+
+    A split's lines arrive contiguously and in order, possibly over several
+    batches; its running summary is carried until the next split begins.
+    """
+    import numpy as np
+    import pandas as pd
+
+    current, lines_n, starts, parity = None, 0, 0, 0
+    rows = []
+    for pdf in batches:
+        if not len(pdf):
+            continue
+        keys = _split_keys(pdf)
+        odd = _odd_quotes(pdf["_line"].fillna(""))
+        for a, b in _runs(keys):
+            if keys[a] != current:
+                if current is not None:
+                    rows.append((*current.rsplit("|", 1), lines_n, starts, parity))
+                current, lines_n, starts, parity = keys[a], 0, 0, 0
+            seg = odd[a:b]
+            before = (parity + np.cumsum(seg) - seg) % 2
+            lines_n += len(seg)
+            starts += int((before == 0).sum())
+            parity = int((parity + seg.sum()) % 2)
+    if current is not None:
+        rows.append((*current.rsplit("|", 1), lines_n, starts, parity))
+    if rows:
+        out = pd.DataFrame(rows, columns=["_path", "_block", "lines", "starts_if_closed", "parity"])
+        out["_block"] = out["_block"].astype("int64")
+        yield out
+
+
+def _assemble_splits(states):
+    """Assemble records inside each split from its entry quote parity and record offset.
+
+    Records wholly inside a split are complete. The lines that continue a
+    record opened in an earlier split, and a record still open when the
+    split ends, are marked as fragments, to be joined with their other parts.
+    """
+    import numpy as np
+    import pandas as pd
+
+    def run(batches):
+        out, split, pending = [], None, None
+
+        def flush(final: bool) -> None:
+            nonlocal pending
+            if pending is None:
+                return
+            record_id, text = pending
+            head = split["entry"] == 1 and record_id == split["offset"]
+            tail = final and split["exit"] == 1
+            out.append((split["name"], record_id, split["block"], text, bool(head or tail)))
+            pending = None
+
+        def frame():
+            rows = list(out)
+            out.clear()
+            return pd.DataFrame(rows, columns=["file_name", "record_id", "_block", "record_text", "_fragment"])
+
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            keys = _split_keys(pdf)
+            names = pdf["file_name"].to_numpy(dtype=object)
+            lines = pdf["_line"].fillna("")
+            odd = _odd_quotes(lines)
+            texts = lines.to_numpy(dtype=object)
+            for a, b in _runs(keys):
+                if split is None or keys[a] != split["key"]:
+                    if split is not None:
+                        flush(final=True)
+                    path, block = keys[a].rsplit("|", 1)
+                    entry, offset, exit_parity = states.value[(path, int(block))]
+                    split = {"key": keys[a], "name": names[a], "block": int(block), "entry": entry,
+                             "offset": offset, "exit": exit_parity, "parity": entry, "rec": offset}
+                seg = odd[a:b]
+                before = (split["parity"] + np.cumsum(seg) - seg) % 2
+                ids = split["rec"] + np.cumsum(before == 0)
+                grouped = pd.Series(texts[a:b]).groupby(ids, sort=False).agg("\n".join)
+                for record_id, text in zip(grouped.index.to_numpy(), grouped.to_numpy(dtype=object)):
+                    record_id = int(record_id)
+                    if pending is not None and pending[0] == record_id:
+                        pending = (record_id, pending[1] + "\n" + text)
+                    else:
+                        flush(final=False)
+                        pending = (record_id, text)
+                split["rec"], split["parity"] = int(ids[-1]), int((split["parity"] + seg.sum()) % 2)
+            if out:
+                yield frame()
+        if split is not None:
+            flush(final=True)
+        if out:
+            yield frame()
+
+    return run
+
+
 def scan_csv_records(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """Split CSV files (plain or gzip) into records ``(file_name, record_id, record_text)``.
 
@@ -164,10 +282,11 @@ def scan_csv_records(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     Compressed files cannot be split, so each one is read whole and in
     order by a single scan task; records are then assembled in that same
     task by a streaming pass (``mapInPandas``), with no shuffle and memory
-    bounded by one record. Splittable plain files may span several tasks, so
-    their quote parity is summed in file order by a running window per file
-    (ordered by split offset and read position) and only the lines of
-    multi-line records are regrouped.
+    bounded by one record. Splittable plain files are read in parallel
+    splits: a first pass summarises each split (lines, record starts, quote
+    parity), a running sum over those few summary rows gives every split
+    its entry state, and a second pass assembles records inside each split;
+    only the fragments of records that cross a split boundary are regrouped.
     """
     path_list = [paths] if isinstance(paths, str) else list(paths)
     lines = spark.read.text(path_list)
@@ -176,26 +295,30 @@ def scan_csv_records(spark: SparkSession, paths: list[str] | str) -> DataFrame:
                                F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("_line"))
         return ordered.mapInPandas(_records_from_ordered_lines,
                                    "file_name string, record_id long, record_text string")
-    lines = (lines
-             .select(F.col("_metadata.file_path").alias("_path"),
-                     F.col("_metadata.file_name").alias("file_name"),
-                     F.col("_metadata.file_block_start").alias("_block"),
-                     F.monotonically_increasing_id().alias("_seq"),
-                     F.col("value").alias("_line")))
-    quotes = F.length("_line") - F.length(F.regexp_replace("_line", '"', ""))
-    w = Window.partitionBy("_path").orderBy("_block", "_seq")
-    open_before = F.coalesce(F.sum(quotes % 2).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    starts = (open_before % 2) == 0
-    numbered = (lines.withColumn("_start", starts)
-                .withColumn("record_id", F.sum(F.col("_start").cast("long")).over(
-                    w.rowsBetween(Window.unboundedPreceding, 0)))
-                .withColumn("_next_start", F.lead("_start").over(w)))
-    single = F.col("_start") & F.coalesce(F.col("_next_start"), F.lit(True))
-    singles = numbered.where(single).select("_path", "file_name", "record_id", F.col("_line").alias("record_text"))
-    parts = F.array_sort(F.collect_list(F.struct("_block", "_seq", "_line")))
-    multis = (numbered.where(~single).groupBy("_path", "file_name", "record_id")
-              .agg(F.array_join(F.transform(parts, lambda p: p["_line"]), "\n").alias("record_text")))
-    return singles.unionByName(multis).drop("_path")
+    split_lines = lines.select(F.col("_metadata.file_path").alias("_path"),
+                               F.col("_metadata.file_name").alias("file_name"),
+                               F.col("_metadata.file_block_start").alias("_block"), F.col("value").alias("_line"))
+    summaries = split_lines.mapInPandas(
+        _split_summaries, "_path string, _block long, lines long, starts_if_closed long, parity int")
+    w = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    entry = (F.coalesce(F.sum("parity").over(w), F.lit(0)) % 2).cast("int")
+    starts = F.when(F.col("_entry") == 0, F.col("starts_if_closed")).otherwise(
+        F.col("lines") - F.col("starts_if_closed"))
+    states_df = (summaries.withColumn("_entry", entry).withColumn("_starts", starts)
+                 .withColumn("_offset", F.coalesce(F.sum("_starts").over(w), F.lit(0)))
+                 .select("_path", "_block", "_entry", "_offset",
+                         ((F.col("_entry") + F.col("parity")) % 2).alias("_exit")))
+    # One small row per file split: the per-split entry states are shipped to the tasks.
+    states = spark.sparkContext.broadcast(
+        {(r["_path"], r["_block"]): (r["_entry"], r["_offset"], r["_exit"]) for r in states_df.collect()})
+    pieces = split_lines.mapInPandas(
+        _assemble_splits(states),
+        "file_name string, record_id long, _block long, record_text string, _fragment boolean")
+    whole = pieces.where(~F.col("_fragment")).select("file_name", "record_id", "record_text")
+    parts = F.array_sort(F.collect_list(F.struct("_block", "record_text")))
+    joined = (pieces.where(F.col("_fragment")).groupBy("file_name", "record_id")
+              .agg(F.array_join(F.transform(parts, lambda p: p["record_text"]), "\n").alias("record_text")))
+    return whole.unionByName(joined)
 
 
 # ---------------------------------------------------------------------------
