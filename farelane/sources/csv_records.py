@@ -495,23 +495,27 @@ def detect_schema(records: DataFrame) -> DataFrame:
         names = header_names(header)
         parsed = parse_fields(data.where(F.col("header") == header), names)
         fits = parsed.where(F.col("_fields") <= F.lit(len(names)))
+        # Each value gets the code of the narrowest type it reads as: 0 bigint,
+        # 1 double, 2 timestamp, 3 text. A column is bigint when its largest
+        # code is 0, double when it is 1, a timestamp when every code is 2.
         aggs = []
         for i in range(len(names)):
             v = F.col(f"_v{i}")
-            aggs += [F.count(v).alias(f"n{i}"),
-                     F.every(F.when(v.isNotNull(), value_fits(v, "bigint"))).alias(f"b{i}"),
-                     F.every(F.when(v.isNotNull(), value_fits(v, "double"))).alias(f"d{i}"),
-                     F.every(F.when(v.isNotNull(), value_fits(v, "timestamp_ntz"))).alias(f"t{i}")]
+            code = (F.when(v.isNull(), F.lit(None)).when(value_fits(v, "bigint"), F.lit(0))
+                    .when(value_fits(v, "double"), F.lit(1)).when(value_fits(v, "timestamp_ntz"), F.lit(2))
+                    .otherwise(F.lit(3)))
+            aggs.append(F.struct(F.min(code).alias("lo"), F.max(code).alias("hi")).alias(f"t{i}"))
         verdicts = fits.groupBy("file_name").agg(*aggs)
         # Files whose data records all have too many fields still list their columns.
         verdicts = (headers.where(F.col("header") == header).select("file_name")
                     .join(verdicts, "file_name", "left"))
         cols = []
         for i, name in enumerate(names):
-            detected = (F.when(F.coalesce(F.col(f"n{i}"), F.lit(0)) == 0, F.lit("string"))
-                        .when(F.col(f"b{i}"), F.lit("bigint"))
-                        .when(F.col(f"d{i}"), F.lit("double"))
-                        .when(F.col(f"t{i}"), F.lit("timestamp_ntz"))
+            lo, hi = F.col(f"t{i}.lo"), F.col(f"t{i}.hi")
+            detected = (F.when(hi.isNull(), F.lit("string"))
+                        .when(hi == 0, F.lit("bigint"))
+                        .when(hi == 1, F.lit("double"))
+                        .when((lo == 2) & (hi == 2), F.lit("timestamp_ntz"))
                         .otherwise(F.lit("string")))
             cols.append(F.struct(F.lit(name).alias("column_name"), F.lit(i + 1).alias("position"),
                                  detected.alias("detected_type")))
