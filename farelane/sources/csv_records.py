@@ -43,7 +43,6 @@ DOUBLE_COLUMNS = ("passenger_count", "trip_distance", "fare_amount", "extra", "m
                   "tolls_amount", "ehail_fee", "improvement_surcharge", "total_amount",
                   "congestion_surcharge", "airport_fee", "Airport_fee", "cbd_congestion_fee")
 
-CLASSIFIED_META = ["file_name", "record_id", "accepted", "reason", "column_name"]
 # Parser options: doubled quotes escape a quote, and the null token is a
 # control character no text field holds, so an unquoted empty field reads
 # as null while a quoted empty field ("") stays an empty string.
@@ -308,7 +307,8 @@ def scan_csv_records(spark: SparkSession, paths: list[str] | str) -> DataFrame:
                  .withColumn("_offset", F.coalesce(F.sum("_starts").over(w), F.lit(0)))
                  .select("_path", "_block", "_entry", "_offset",
                          ((F.col("_entry") + F.col("parity")) % 2).alias("_exit")))
-    # One small row per file split: the per-split entry states are shipped to the tasks.
+    # One small row per file split (about 8,000 per TB of text at 128 MB splits): the
+    # entry states are shipped to the tasks, which look up their own split.
     states = spark.sparkContext.broadcast(
         {(r["_path"], r["_block"]): (r["_entry"], r["_offset"], r["_exit"]) for r in states_df.collect()})
     pieces = split_lines.mapInPandas(
