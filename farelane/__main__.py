@@ -3,13 +3,14 @@
     python -m farelane list
     python -m farelane run top_revenue_zones /data/trips --show 20
     python -m farelane run daily_trip_summary /data/trips --output /data/reports/daily
+    python -m farelane backfill /landing/csv yellow 2020-01 2021-07 trips.yellow --budget 1000
 """
 
 from __future__ import annotations
 
 import argparse
 
-from farelane.plans import (approx, csv_reports, fleet, green_questions, landing_logs, layouts, quality,
+from farelane.plans import (approx, csv_loads, csv_reports, fleet, green_questions, landing_logs, layouts, quality,
                             trip_reports)
 from farelane.session import build_session
 
@@ -45,12 +46,26 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--output", help="write the result as Parquet here instead of showing it")
     run.add_argument("--show", type=int, default=20, help="rows to show")
     run.add_argument("--master", default="local[*]")
+    load = sub.add_parser("backfill", help="load a range of monthly gzip CSV files into a month-partitioned table")
+    load.add_argument("folder", help="folder holding {taxi}_tripdata_YYYY-MM.csv.gz files")
+    load.add_argument("taxi_type", choices=["yellow", "green"])
+    load.add_argument("start", help="first month, YYYY-MM")
+    load.add_argument("end", help="last month, YYYY-MM (included)")
+    load.add_argument("table", help="target table; rejected records go to <table>_rejects")
+    load.add_argument("--budget", type=int, default=1000, help="rejected records allowed per file")
+    load.add_argument("--master", default="local[*]")
     args = parser.parse_args(argv)
     if args.command == "list":
         for name in sorted(REPORTS):
             print(name)
         return
     spark = build_session(args.master)
+    if args.command == "backfill":
+        report = csv_loads.backfill_month_range(spark, args.folder, args.taxi_type, args.start, args.end,
+                                                args.table, f"{args.table}_rejects", args.budget)
+        report.report.orderBy("source_month").show(1000, truncate=False)
+        spark.stop()
+        return
     result = REPORTS[args.job](spark, args.data_dir)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
