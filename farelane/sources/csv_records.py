@@ -498,20 +498,24 @@ def detect_schema(records: DataFrame) -> DataFrame:
         # Each value gets the code of the narrowest type it reads as: 0 bigint,
         # 1 double, 2 timestamp, 3 text. A column is bigint when its largest
         # code is 0, double when it is 1, a timestamp when every code is 2.
-        aggs = []
+        # The codes are computed once per record in a projection, then only
+        # their minimum and maximum are aggregated.
+        codes = []
         for i in range(len(names)):
             v = F.col(f"_v{i}")
-            code = (F.when(v.isNull(), F.lit(None)).when(value_fits(v, "bigint"), F.lit(0))
-                    .when(value_fits(v, "double"), F.lit(1)).when(value_fits(v, "timestamp_ntz"), F.lit(2))
-                    .otherwise(F.lit(3)))
-            aggs.append(F.struct(F.min(code).alias("lo"), F.max(code).alias("hi")).alias(f"t{i}"))
-        verdicts = fits.groupBy("file_name").agg(*aggs)
+            codes.append((F.when(v.isNull(), F.lit(None)).when(value_fits(v, "bigint"), F.lit(0))
+                          .when(value_fits(v, "double"), F.lit(1)).when(value_fits(v, "timestamp_ntz"), F.lit(2))
+                          .otherwise(F.lit(3))).alias(f"_c{i}"))
+        aggs = []
+        for i in range(len(names)):
+            aggs += [F.min(f"_c{i}").alias(f"lo{i}"), F.max(f"_c{i}").alias(f"hi{i}")]
+        verdicts = fits.select("file_name", *codes).groupBy("file_name").agg(*aggs)
         # Files whose data records all have too many fields still list their columns.
         verdicts = (headers.where(F.col("header") == header).select("file_name")
                     .join(verdicts, "file_name", "left"))
         cols = []
         for i, name in enumerate(names):
-            lo, hi = F.col(f"t{i}.lo"), F.col(f"t{i}.hi")
+            lo, hi = F.col(f"lo{i}"), F.col(f"hi{i}")
             detected = (F.when(hi.isNull(), F.lit("string"))
                         .when(hi == 0, F.lit("bigint"))
                         .when(hi == 1, F.lit("double"))
