@@ -114,7 +114,9 @@ def zone_snapshot_changes(current: DataFrame, new: DataFrame, key: str = "Locati
     change = (F.when(F.col("new_present").isNull(), F.lit("removed"))
               .when(F.col("cur_present").isNull(), F.lit("added"))
               .when(differs, F.lit("changed")))
-    matched = joined.select("LocationID", change.alias("change")).where(F.col("change").isNotNull())
+    # An id written twice in a file (such as 12 and 12.0) still gets one row.
+    matched = (joined.select("LocationID", change.alias("change")).where(F.col("change").isNotNull())
+               .dropDuplicates())
     nulls = (current.where(F.col(key).isNull()).select(F.lit(None).cast("bigint").alias("LocationID"))
              .unionByName(new.where(F.col(key).isNull()).select(F.lit(None).cast("bigint").alias("LocationID")))
              .withColumn("change", F.lit("null_id")))

@@ -89,6 +89,8 @@ def test_zone_csv_coercion_and_snapshot(spark, scratch):
          (5, "Isle", "Gone", "EWR"), (None, "N/A", None, None)],
         "LocationID long, Borough string, Zone string, service_zone string")
     changes = ingest.zone_snapshot_changes(current, ingest.read_zone_csv(spark, path))
+    twice = ingest.read_zone_csv(spark, path).unionByName(ingest.read_zone_csv(spark, path))
+    assert ingest.zone_snapshot_changes(current, twice).where("LocationID = 2").count() == 1
     assert sorted(((r[0] is None, r[0] or 0), r[1]) for r in changes.collect()) == sorted([
         ((False, 2), "changed"), ((False, 4), "added"), ((False, 5), "removed"),
         ((True, 0), "null_id"), ((True, 0), "null_id")])
