@@ -8,8 +8,9 @@ restarts where it left off:
   month-partitioned Parquet table through the file sink, whose commit log
   makes each file's rows visible exactly once and never partially;
 * ``start_running_totals`` keeps running aggregates in the state store and
-  rewrites the small result table (one row per key) after every batch, an
-  idempotent write, so a replayed batch cannot count a row twice;
+  publishes the small result table (one row per key) after every batch into
+  a folder of its own, an idempotent write, so a replayed batch cannot count
+  a row twice and readers always see a complete result;
 * ``start_quarantine_router`` judges each row with the batch quarantine
   rules and writes every micro-batch to a folder named by its batch id,
   with overwrite, so a replay replaces rather than duplicates its output;
@@ -50,9 +51,25 @@ def start_file_ingest(spark: SparkSession, folder: str, schema: StructType, targ
             .outputMode("append").start())
 
 
-def _overwrite_result(target: str):
+def _publish_result(target: str):
+    """Write each batch's full result to its own ``batch_id=N`` folder under ``target``.
+
+    A replayed batch overwrites its own folder, and readers take the newest
+    committed folder, so they never see a half-written result. The folder of
+    the previous batch written by this same query run is removed afterwards.
+    """
+    from farelane.sources.files import open_filesystem
+
+    written: list[str] = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+        folder = f"{target.rstrip('/')}/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(folder)
+        for old in written:
+            if old != folder:
+                filesystem, local = open_filesystem(old)
+                filesystem.delete_dir(local)
+        written[:] = [folder]
     return write
 
 
@@ -72,11 +89,14 @@ def zone_revenue(trips: DataFrame, zones: DataFrame) -> DataFrame:
 def start_running_totals(aggregated: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
     """Keep ``aggregated`` (a streaming aggregate) up to date in the Parquet table ``target``."""
     return (aggregated.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-            .foreachBatch(_overwrite_result(target)).start())
+            .foreachBatch(_publish_result(target)).start())
 
 
 def read_running_totals(spark: SparkSession, target: str) -> DataFrame:
-    df = spark.read.parquet(target)
+    """The newest committed result of a running-totals query."""
+    all_batches = spark.read.parquet(target)
+    latest = all_batches.agg(F.max("batch_id")).scalar()
+    df = all_batches.where(F.col("batch_id") == latest).drop("batch_id")
     if "revenue" in df.columns:
         df = df.withColumn("total_revenue", F.col("revenue").cast("double")).drop("revenue")
     return df
