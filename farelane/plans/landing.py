@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.functions.columns import bytes_to_mib
+from farelane.session import ship_package
 from farelane.sinks.tables import write_parquet
 from farelane.sources.files import file_listing, open_filesystem
 
@@ -52,6 +53,7 @@ def _measure(batches):
 
 def uncompressed_sizes(spark: SparkSession, pattern: str) -> DataFrame:
     """Decompressed size in bytes and MiB (half up, two decimals) of each gzip file matching ``pattern``."""
+    ship_package(spark)
     sizes = file_listing(spark, pattern).select("path", "file_name").mapInPandas(
         _measure, "file_name string, bytes long")
     return sizes.select("file_name", "bytes", bytes_to_mib("bytes").alias("mib"))
@@ -121,6 +123,7 @@ def land_files(spark: SparkSession, manifest: DataFrame, source_root: str, raw_r
     file: bytes landed, attempts, landed or missing) is persisted to
     ``status_path`` and returned.
     """
+    ship_package(spark)
     root, raw = source_root.rstrip("/"), raw_root.rstrip("/")
     work = (manifest.select("file_name", "object_path").distinct()
             .withColumn("source_path", F.concat(F.lit(root + "/"), F.col("file_name")))

@@ -66,6 +66,30 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of the session's executors.
+
+    Jobs that run Python on executors (``mapInPandas``) refer to functions of
+    this package. The package is zipped once per application and added with
+    ``addPyFile``, the same mechanism as ``spark-submit --py-files``; Spark
+    copies the archive to every executor.
+    """
+    import shutil
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="farelane-package-")
+    archive = shutil.make_archive(os.path.join(staging, "farelane"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so local paths can be opened by Python."""
     if path.startswith("file://"):

@@ -27,6 +27,8 @@ import io
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from farelane.session import ship_package
+
 
 # Patterns a non-empty field must match to be read as its column's type.
 BIGINT_PATTERN = r"^[+-]?[0-9]+$"
@@ -287,6 +289,7 @@ def scan_csv_records(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     its entry state, and a second pass assembles records inside each split;
     only the fragments of records that cross a split boundary are regrouped.
     """
+    ship_package(spark)
     path_list = [paths] if isinstance(paths, str) else list(paths)
     lines = spark.read.text(path_list)
     if path_list and all(p.endswith(NON_SPLITTABLE_SUFFIXES) for p in path_list):

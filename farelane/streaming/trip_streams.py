@@ -28,6 +28,7 @@ from pyspark.sql.types import StructType
 from farelane.functions.columns import file_month, money_sum
 from farelane.operators.joins import checked_broadcast, zone_attributes
 from farelane.plans.quality import quarantine_reason
+from farelane.sinks.conf import session_conf
 
 MONTH_COLUMN = "source_month"
 
@@ -86,10 +87,24 @@ def zone_revenue(trips: DataFrame, zones: DataFrame) -> DataFrame:
                                             money_sum("total_amount").alias("revenue"))
 
 
-def start_running_totals(aggregated: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+def _state_partitions(spark: SparkSession, state_partitions: int | None) -> dict[str, str]:
+    """Shuffle partitions for a stateful query; fixed in its checkpoint when it first starts.
+
+    Defaults to the cluster's default parallelism: the state of these
+    queries holds one row per key, so a session-wide count sized for batch
+    shuffles would only add empty state-store tasks to every micro-batch.
+    """
+    n = state_partitions or spark.sparkContext.defaultParallelism
+    return {"spark.sql.shuffle.partitions": str(n)}
+
+
+def start_running_totals(aggregated: DataFrame, target: str, checkpoint: str,
+                         state_partitions: int | None = None) -> StreamingQuery:
     """Keep ``aggregated`` (a streaming aggregate) up to date in the Parquet table ``target``."""
-    return (aggregated.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-            .foreachBatch(_publish_result(target)).start())
+    spark = aggregated.sparkSession
+    with session_conf(spark, _state_partitions(spark, state_partitions)):
+        return (aggregated.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+                .foreachBatch(_publish_result(target)).start())
 
 
 def read_running_totals(spark: SparkSession, target: str) -> DataFrame:
@@ -146,8 +161,10 @@ def hourly_windows(trips: DataFrame, watermark: str = "1 hour",
                     "PULocationID", "trips"))
 
 
-def start_hourly_windows(trips: DataFrame, target: str, checkpoint: str,
-                         watermark: str = "1 hour") -> StreamingQuery:
+def start_hourly_windows(trips: DataFrame, target: str, checkpoint: str, watermark: str = "1 hour",
+                         state_partitions: int | None = None) -> StreamingQuery:
     """Append each hourly window to ``target`` once the watermark has passed its end."""
-    return (hourly_windows(trips, watermark).writeStream.format("parquet").option("path", target)
-            .option("checkpointLocation", checkpoint).outputMode("append").start())
+    spark = trips.sparkSession
+    with session_conf(spark, _state_partitions(spark, state_partitions)):
+        return (hourly_windows(trips, watermark).writeStream.format("parquet").option("path", target)
+                .option("checkpointLocation", checkpoint).outputMode("append").start())
