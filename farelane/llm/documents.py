@@ -41,17 +41,18 @@ def map_texts(docs: DataFrame, compute: Callable[[pa.Array], dict[str, np.ndarra
     ``schema`` names and types the derived columns in order. Other columns of
     ``docs`` are not read, so their names cannot clash.
     """
-    kept = docs.select(*keep, F.col("text").cast("string").alias("text"))
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema.fields[:-1])
+    sent = docs.select(*keep) if "text" in keep else docs.select(*keep, "text")
+    at = sent.columns.index("text")
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in sent.schema.fields[: len(keep)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            derived = compute(batch.column(len(keep)))
+            derived = compute(batch.column(at))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[: len(keep)], *(pa.array(v) if isinstance(v, np.ndarray) else v for v in derived.values())],
                 names=[*keep, *derived])
 
-    return kept.mapInArrow(run, f"{fields}, {schema}" if fields else schema)
+    return sent.mapInArrow(run, f"{fields}, {schema}")
 
 
 def keep_texts(docs: DataFrame, passes: Callable[[pa.Array], np.ndarray]) -> DataFrame:
