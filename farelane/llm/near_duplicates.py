@@ -28,10 +28,12 @@ from farelane.llm.documents import map_texts, read_table
 from farelane.llm.textarrays import Block, SpanHasher, mix, text_blocks, windows, words
 from farelane.session import checkpoint_dir
 
-COORDINATES = 24
-#: A pair at similarity 0.8 has fewer equal coordinates than this about once in 20,000 times.
-MIN_MATCHES = 11
+COORDINATES = 32
+#: A pair at similarity 0.8 has fewer equal coordinates than this about once in 7,000 times, one at 0.85 once in 500,000.
+MIN_MATCHES = 17
 SIMILAR_PERCENT = 80
+#: Changes of a document against its hub are kept up to this many shingles; beyond, full sets are compared.
+MOST_CHANGES = 256
 
 _FACTORS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -95,57 +97,112 @@ def _full_sets(texts: pa.Array, shingle_words: int) -> dict[str, pa.Array]:
                                     np.cumsum([0, *np.concatenate([np.diff(b) for _, b in parts])]))}
 
 
-def _postings(sets: DataFrame) -> DataFrame:
-    """Each representative under the rarest of the signature values it shares with others.
+def _shared_values(classes: DataFrame) -> DataFrame:
+    """Documents that share enough signature values with others to be similar to one.
 
-    Columns: value, doc_id, n_shingles, shared (its values that others have
-    too) and heat (how many postings those values have in all).
+    Columns: doc_id, n_shingles, shared (those values, shortened to 32 bits),
+    prefix (the rarest of them, under which the document is posted) and heat
+    (how many documents use its values in all).
     """
-    values = sets.select("doc_id", "n_shingles", F.explode("signature").alias("value"))
+    values = classes.select("doc_id", F.explode("signature").alias("value"))
     common = values.groupBy("value").agg(F.count("*").alias("uses")).where("uses > 1")
-    shared = (values.join(common, "value").groupBy("doc_id", "n_shingles")
-              .agg(F.sort_array(F.collect_list(F.struct("uses", "value"))).alias("ranked"))
+    ranked = (values.join(common, "value").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("uses", "value"))).alias("ranked"))
               .where(F.size("ranked") >= MIN_MATCHES))
-    return shared.select(
-        "doc_id", "n_shingles", F.col("ranked.value").alias("shared"),
-        F.aggregate("ranked", F.lit(0).cast("bigint"), lambda total, x: total + x["uses"]).alias("heat"),
-        F.explode(F.slice(F.col("ranked.value"), 1, F.size("ranked") - MIN_MATCHES + 1)).alias("value"))
+    return ranked.join(classes.select("doc_id", "n_shingles"), "doc_id").select(
+        "doc_id", "n_shingles", F.transform("ranked.value", lambda v: F.shiftright(v, 32).cast("int")).alias("shared"),
+        F.slice(F.col("ranked.value"), 1, F.size("ranked") - MIN_MATCHES + 1).alias("prefix"),
+        F.aggregate("ranked", F.lit(0).cast("bigint"), lambda total, x: total + x["uses"]).alias("heat"))
 
 
-def _alike(a: str, b: str, percent: int) -> Column:
-    """Whether two postings may belong to similar sets, by set size and equal coordinates."""
-    small, large = (f(f"{a}.n_shingles", f"{b}.n_shingles") for f in (F.least, F.greatest))
-    return (small * 100 >= large * percent) & (F.size(F.array_intersect(f"{a}.shared", f"{b}.shared")) >= MIN_MATCHES)
+def _sizes_fit(a: Column | str, b: Column | str, percent: int) -> Column:
+    return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
 
-def _with_hubs(postings: DataFrame, order: Column, percent: int) -> DataFrame:
-    """Pairs of each document and the hub of its lists, the member that comes first by ``order``."""
-    hubs = (postings.groupBy("value").agg(F.max(F.struct(order.alias("order"), "doc_id")).alias("top"), F.count("*").alias("members"))
-            .where("members > 1").select("value", F.col("top.doc_id").alias("hub")))
-    pairs = postings.join(hubs, "value").where("doc_id != hub").select("doc_id", "hub").distinct()
-    facts = postings.groupBy("doc_id").agg(F.first("n_shingles").alias("n_shingles"), F.first("shared").alias("shared"))
-    return (pairs.join(facts.alias("a"), "doc_id").join(facts.withColumnRenamed("doc_id", "hub").alias("b"), "hub")
-            .where(_alike("a", "b", percent)).select(F.least("doc_id", "hub").alias("left"), F.greatest("doc_id", "hub").alias("right"))
-            .distinct())
+def _enough_matches(a: str, b: str) -> Column:
+    return F.size(F.array_intersect(a, b)) >= MIN_MATCHES
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets are similar: shared shingles over all shingles of both."""
+def _hub_pairs(facts: DataFrame, order: Column, percent: int) -> DataFrame:
+    """Likely pairs of a document and the hub of one of its lists, the member that comes last by ``order``."""
+    postings = facts.select("doc_id", "n_shingles", "heat", F.explode("prefix").alias("value"))
+    hubs = (postings.groupBy("value").agg(F.max(F.struct(order.alias("order"), "doc_id", "n_shingles")).alias("hub"), F.count("*").alias("members"))
+            .where("members > 1").select("value", F.col("hub.doc_id").alias("hub"), F.col("hub.n_shingles").alias("hub_shingles")))
+    pairs = (postings.join(hubs, "value").where("doc_id != hub").where(_sizes_fit("n_shingles", "hub_shingles", percent))
+             .groupBy(F.least("doc_id", "hub").alias("left"), F.greatest("doc_id", "hub").alias("right")).agg(F.max("hub").alias("hub")))
+    a = facts.select(F.col("doc_id").alias("left"), F.col("shared").alias("left_shared"))
+    b = facts.select(F.col("doc_id").alias("right"), F.col("shared").alias("right_shared"))
+    return pairs.join(a, "left").join(b, "right").where(_enough_matches("left_shared", "right_shared")).select("left", "right", "hub")
+
+
+def _full_sets_of(docs: DataFrame, ids: DataFrame, shingle_words: int) -> DataFrame:
+    """Whole shingle sets (doc_id, shingles) of some documents."""
+    texts = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return map_texts(texts, lambda column: _full_sets(column, shingle_words), "shingles array<bigint>").checkpoint()
+
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("left", "right")).alias("doc_id")).distinct()
+
+
+def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add to each pair the shingles both documents share (both) and have together, and the two sets."""
     a = sets.select(F.col("doc_id").alias("left"), F.col("shingles").alias("left_set"))
     b = sets.select(F.col("doc_id").alias("right"), F.col("shingles").alias("right_set"))
-    both = F.size(F.array_intersect("left_set", "right_set"))
-    return (pairs.join(a, "left").join(b, "right")
-            .where(both * (100 + percent) >= (F.size("left_set") + F.size("right_set")) * percent)
-            .select("left", "right").distinct())
+    return (pairs.join(a, "left").join(b, "right").withColumn("both", F.size(F.array_intersect("left_set", "right_set")))
+            .withColumn("together", F.size("left_set") + F.size("right_set") - F.col("both")))
+
+
+def _with_changes(measured: DataFrame) -> DataFrame:
+    """Replace the sets of a document and its hub by what the document lacks and adds, null where that is much."""
+    hub_is_left = F.col("left") == F.col("hub")
+    hub_set, own_set = (F.when(hub_is_left, a).otherwise(F.col(b)) for a, b in
+                        ((F.col("left_set"), "right_set"), (F.col("right_set"), "left_set")))
+    few = F.col("together") - F.col("both") <= MOST_CHANGES
+    return measured.select("left", "right", "hub", "both", "together", F.size(hub_set).alias("hub_size"),
+                           F.when(few, F.array_except(hub_set, own_set)).alias("lacks"),
+                           F.when(few, F.array_except(own_set, hub_set)).alias("adds"))
 
 
-def _merge_labels(postings: DataFrame, links: DataFrame) -> DataFrame:
-    """Give each posting the label of the group its document is known to belong to; drop settled lists."""
+def _links(measured: DataFrame, percent: int) -> DataFrame:
+    """The pairs that share enough of their shingles."""
+    return measured.where(F.col("both") * 100 >= F.col("together") * percent).select("left", "right").distinct()
+
+
+def _landmarks(measured: DataFrame) -> DataFrame:
+    """For each compared document the hub that most others were compared with, and its changes against it."""
+    known = measured.where("lacks is not null").join(measured.groupBy("hub").agg(F.count("*").alias("compared")), "hub")
+    other = F.when(F.col("left") == F.col("hub"), F.col("right")).otherwise(F.col("left"))
+    return known.groupBy(other.alias("doc_id")).agg(F.max(F.struct("compared", "hub", "hub_size", "lacks", "adds")).alias("mark"))
+
+
+def _still_apart(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """The pairs that ``links`` don't connect yet."""
     groups = connected_components(links, "left", "right")
-    named = (postings.drop("label").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-             .withColumn("label", F.coalesce("component", "doc_id")).drop("component"))
-    open_lists = named.groupBy("value").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a != b").select("value")
-    return named.join(open_lists, "value", "left_semi")
+    for side in ("left", "right"):
+        pairs = (pairs.join(groups.select(F.col("node").alias(side), F.col("component").alias(f"{side}_group")), side, "left")
+                 .withColumn(f"{side}_group", F.coalesce(f"{side}_group", side)))
+    return pairs.where("left_group != right_group").select("left", "right")
+
+
+def _remaining_pairs(facts: DataFrame, links: DataFrame, measured: DataFrame, percent: int) -> DataFrame:
+    """Likely pairs among all members of each list that ``links`` don't connect yet.
+
+    A pair is reported once, by the list of the rarest value it shares. Where
+    both documents are known by their changes against the same hub, these give
+    their exact similarity, and only similar pairs are reported.
+    """
+    groups = connected_components(links, "left", "right").withColumnRenamed("node", "doc_id")
+    members = (facts.join(groups, "doc_id", "left").join(_landmarks(measured), "doc_id", "left")
+               .select("doc_id", "n_shingles", "shared", F.coalesce("component", "doc_id").alias("label"), "mark.*",
+                       F.explode("prefix").alias("value")))
+    common = F.array_intersect("a.shared", "b.shared")
+    both = (F.col("a.hub_size") - F.size(F.array_union("a.lacks", "b.lacks")) + F.size(F.array_intersect("a.adds", "b.adds")))
+    unlike = (F.col("a.hub") == F.col("b.hub")) & (both * (100 + percent) < (F.col("a.n_shingles") + F.col("b.n_shingles")) * percent)
+    return (members.alias("a").join(members.alias("b"), "value")
+            .where("a.label != b.label and a.doc_id < b.doc_id").where(_sizes_fit("a.n_shingles", "b.n_shingles", percent))
+            .where((F.size(common) >= MIN_MATCHES) & (F.get(common, F.lit(0)) == F.shiftright("value", 32).cast("int")))
+            .where(~F.coalesce(unlike, F.lit(False)))
+            .select(F.col("a.doc_id").alias("left"), F.col("b.doc_id").alias("right")).distinct())
 
 
 def find_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = SIMILAR_PERCENT) -> DataFrame:
@@ -164,18 +221,19 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     same = ["n_shingles", "print_a", "print_b"]
     classes = (signed.where("n_shingles > 0 and doc_id is not null").groupBy(*same, "signature")
                .agg(F.min("doc_id").alias("doc_id")))
-    postings = _postings(classes).checkpoint()
-    near = postings.select("doc_id").distinct()
-    texts = docs.select("doc_id", "text").join(near, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    sets = map_texts(texts, lambda column: _full_sets(column, shingle_words), "shingles array<bigint>").checkpoint()
-
-    links = _confirmed(_with_hubs(postings, F.col("heat"), percent), sets, percent).checkpoint()
-    left = _merge_labels(postings, links).checkpoint()
-    links = links.union(_confirmed(_with_hubs(left, F.xxhash64("value", "doc_id"), percent), sets, percent)).checkpoint()
-    left = _merge_labels(left, links).checkpoint()
-    rest = (left.alias("a").join(left.alias("b"), "value").where("a.label != b.label and a.doc_id < b.doc_id")
-            .where(_alike("a", "b", percent)).select(F.col("a.doc_id").alias("left"), F.col("b.doc_id").alias("right")).distinct())
-    links = links.union(_confirmed(rest, sets, percent))
+    facts = _shared_values(classes).checkpoint()
+    central = _hub_pairs(facts, F.col("heat"), percent).checkpoint()
+    scattered = _hub_pairs(facts, F.xxhash64("value", "doc_id"), percent).checkpoint()
+    sets = _full_sets_of(docs, _ends(central.union(scattered)), shingle_words)
+
+    measured = _with_changes(_measured(central, sets)).checkpoint()
+    links = _links(measured, percent)
+    links = links.union(_links(_measured(_still_apart(scattered, links), sets), percent)).checkpoint()
+    rest = _remaining_pairs(facts, links, measured, percent).join(central, ["left", "right"], "left_anti").checkpoint()
+    unread = _ends(rest).join(sets, "doc_id", "left_anti").checkpoint()
+    if not unread.isEmpty():
+        sets = sets.union(_full_sets_of(docs, unread, shingle_words))
+    links = links.union(_links(_measured(rest, sets), percent))
 
     groups = connected_components(links, "left", "right").withColumnRenamed("node", "first_id")
     named = (classes.withColumnRenamed("doc_id", "first_id").join(groups, "first_id", "left")
