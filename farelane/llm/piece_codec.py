@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import heapq
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -29,7 +30,6 @@ from farelane.llm.textarrays import Block, SpanHasher, text_blocks
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 LONG_WORD = 200
-BATCH_BYTES = 4 << 20
 SYMBOLS_AT_ONCE = 1 << 15
 SLOT_BITS = 18
 _NONE = np.iinfo(np.int64).max
@@ -192,7 +192,7 @@ def spell_out(model: PieceModel, symbols: np.ndarray, word: np.ndarray) -> tuple
 class KnownWords:
     """Ids of the words met so far in this process, forgotten once there are ``MOST_WORDS``."""
 
-    MOST_WORDS = 1_000_000
+    MOST_WORDS = 500_000
 
     def __init__(self):
         self.hashes, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int32)
@@ -270,21 +270,21 @@ def encode_block(model: PieceModel, block: Block, check: bool = True) -> tuple[n
     return known.ids[ragged(known.starts[at], counts)], np.append(0, np.cumsum(counts))[np.searchsorted(starts, block.offsets)]
 
 
-def encode_texts(model: PieceModel, texts: pa.Array, check: bool = True):
-    """Yield the ids of each text of a column as lists; null and empty texts have none."""
+def encode_texts(model: PieceModel, texts: pa.Array, check: bool = True) -> Iterator[np.ndarray]:
+    """Yield the ids of each text of a column; null and empty texts have none."""
     texts = pc.replace_substring(texts.fill_null(""), SPACE, " ")
     texts = pc.if_else(pc.equal(pc.binary_length(texts), 0), texts, pc.binary_join_element_wise(" ", texts, ""))
-    for block in text_blocks(texts, BATCH_BYTES):
+    for block in text_blocks(texts):
         ids, bounds = encode_block(model, block, check)
         for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
-            yield ids[a:b].tolist()
+            yield ids[a:b]
 
 
 def _digests(texts: pa.Array, path: str) -> dict[str, np.ndarray | pa.Array]:
     model = load_model(path)
     numbers = [str(i) for i in range(model.size)]
     counts, ids_digests, text_digests = [], [], []
-    for ids in encode_texts(model, texts):
+    for ids in map(np.ndarray.tolist, encode_texts(model, texts)):
         counts.append(len(ids))
         ids_digests.append(hashlib.sha256(",".join([numbers[i] for i in ids]).encode()).hexdigest())
         text_digests.append(hashlib.sha256(model.library.decode(ids).encode()).hexdigest())
