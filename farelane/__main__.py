@@ -63,7 +63,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "backfill":
         report = csv_loads.backfill_month_range(spark, args.folder, args.taxi_type, args.start, args.end,
                                                 args.table, f"{args.table}_rejects", args.budget)
-        report.report.orderBy("source_month").show(1000, truncate=False)
+        report.report.orderBy("source_month").show(report.report.count(), truncate=False)
         spark.stop()
         return
     result = REPORTS[args.job](spark, args.data_dir)

@@ -51,6 +51,6 @@ def month_bounds(month: str) -> tuple[str, str]:
 
 
 def bytes_to_mib(col: Column | str) -> Column:
-    """Bytes to MiB, rounded half up to two decimals, computed exactly in decimal."""
+    """Bytes to MiB, rounded half up to two decimals; whole numbers throughout, so it rounds once."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.round(c.cast("decimal(38,0)") / F.lit(1048576).cast("decimal(38,0)"), 2).cast("double")
+    return F.call_function("div", c.cast("bigint") * 200 + 1048576, F.lit(2097152)) / 100

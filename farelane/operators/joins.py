@@ -1,13 +1,9 @@
 """Joins of trip facts to the zone dimension.
 
-The zone table is a dimension, but its size is still checked before it is
-broadcast: ``checked_broadcast`` counts at most ``max_rows + 1`` rows and
-only then adds the hint; a larger side is left to the planner (sort-merge
-or AQE's runtime choice). A check is remembered for the same plan over the
-same files (names, sizes and modification times), so a dimension that is
-replaced or grows is checked again. Fact tables are aggregated by zone id *before*
-the join, so the join sees at most one row per id (or id pair) and hot ids
-are absorbed by the partial aggregation instead of skewing a join task.
+Fact tables are aggregated by zone id *before* the join, so the join sees at
+most one row per id (or id pair) and hot ids are absorbed by the partial
+aggregation instead of skewing a join task. Spark broadcasts the zone table
+while its size in bytes is below ``spark.sql.autoBroadcastJoinThreshold``.
 """
 
 from __future__ import annotations
@@ -15,42 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_MAX_ROWS = 1_000_000
-# Plans over more files than this are always counted afresh.
-MEMO_MAX_FILES = 64
-
-_SIZE_CHECKS: dict[tuple, bool] = {}
-
-
-def _file_state(df: DataFrame) -> tuple | None:
-    """Names, sizes and modification times of the files ``df`` reads, or None if unknown."""
-    from farelane.sources.files import open_filesystem
-
-    try:
-        files = sorted(df.inputFiles())
-    except Exception:
-        return None
-    if not files or len(files) > MEMO_MAX_FILES:
-        return None
-    state = []
-    for path in files:
-        filesystem, local = open_filesystem(path)
-        info = filesystem.get_file_info(local)
-        state.append((path, info.size, info.mtime_ns))
-    return tuple(state)
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df`` unchanged."""
-    files = _file_state(df)
-    key = (df.semanticHash(), files, max_rows) if files else None
-    small = _SIZE_CHECKS.get(key) if key else None
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        if key:
-            _SIZE_CHECKS[key] = small
-    return F.broadcast(df) if small else df
-
 
 def zone_attributes(zones: DataFrame, prefix: str, attributes: tuple[str, ...] = ("Zone",),
                     key: str = "LocationID") -> DataFrame:
@@ -64,9 +24,8 @@ def zone_attributes(zones: DataFrame, prefix: str, attributes: tuple[str, ...] =
 
 
 def join_zone(facts: DataFrame, zones: DataFrame, fact_key: str, prefix: str,
-              attributes: tuple[str, ...] = ("Zone",), how: str = "inner",
-              max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+              attributes: tuple[str, ...] = ("Zone",), how: str = "inner") -> DataFrame:
     """Attach zone attributes to ``facts`` by ``fact_key``; inner drops unknown ids."""
-    dim = checked_broadcast(zone_attributes(zones, prefix, attributes), max_rows)
+    dim = zone_attributes(zones, prefix, attributes)
     joined = facts.join(dim, facts[fact_key] == dim[f"{prefix}_id"], how)
     return joined.drop(f"{prefix}_id")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.functions.columns import file_month, money_sum
-from farelane.operators.joins import checked_broadcast, join_zone
+from farelane.operators.joins import join_zone
 from farelane.plans.common import zones
 from farelane.sources.tables import trips_with_type, with_file_month
 
@@ -117,7 +117,7 @@ def unmatched_zone_ids(spark: SparkSession, data_dir: str) -> DataFrame:
             F.struct(F.lit("dropoff").alias("role"), F.col("DOLocationID").alias("location_id")))).alias("r"))
     per_role = (roles.groupBy("taxi_type", F.col("r.role").alias("role"), F.col("r.location_id").alias("location_id"))
                 .agg(F.sum("trips").alias("trips")))
-    known = checked_broadcast(zones(spark, data_dir).where(F.col("LocationID").isNotNull())
+    known = (zones(spark, data_dir).where(F.col("LocationID").isNotNull())
                               .select(F.col("LocationID").alias("location_id")))
     return per_role.join(known, "location_id", "left_anti").select("taxi_type", "role", "location_id", "trips")
 

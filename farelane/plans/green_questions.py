@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.functions.columns import money_sum, to_day, ts
-from farelane.operators.joins import checked_broadcast, join_zone
+from farelane.operators.joins import join_zone
 from farelane.operators.topk import first_per_group, top_k
 from farelane.plans.common import green, zones
 
@@ -145,7 +145,7 @@ def top_tip_dropoff_zone(spark: SparkSession, data_dir: str, pickup_zone_id: int
                   .where(F.col("LocationID").isNotNull())
                   .select(F.col("LocationID").alias("PULocationID")))
     trips = (green(spark, data_dir).where(picked_up_between(*period))
-             .join(checked_broadcast(pickup_ids), "PULocationID", "left_semi"))
+             .join(pickup_ids, "PULocationID", "left_semi"))
     per_id = trips.groupBy("DOLocationID").agg(F.max("tip_amount").alias("max_tip"))
     per_zone = (join_zone(per_id, zone_table, "DOLocationID", "dropoff")
                 .groupBy("dropoff_zone").agg(F.max("max_tip").alias("max_tip")))

@@ -62,7 +62,7 @@ def uncompressed_sizes(spark: SparkSession, pattern: str) -> DataFrame:
 # The size of a file whose bytes are its records joined by single newlines.
 UNCOMPRESSED_SIZE_SQL = """
 SELECT file_name, (SUM(strlen(record_text)) + COUNT(*) - 1)::BIGINT AS bytes,
-       ROUND(CAST(SUM(strlen(record_text)) + COUNT(*) - 1 AS DECIMAL(38,0)) / 1048576, 2)::DOUBLE AS mib
+       ((SUM(strlen(record_text)) + COUNT(*) - 1)::BIGINT * 200 + 1048576) // 2097152 / 100.0 AS mib
 FROM csv_records WHERE file_name LIKE '%.csv.gz' GROUP BY 1
 """
 
@@ -105,7 +105,7 @@ def _land(max_attempts: int):
                         try:
                             size, status, error = _copy_once(source, target), "landed", None
                         except OSError as exc:
-                            error = str(exc)[:500]
+                            error = str(exc)
                 rows.append((size, attempts, status, error))
             out = pd.DataFrame(rows, columns=["byte_count", "attempts", "status", "error"])
             yield pd.concat([pdf.reset_index(drop=True), out], axis=1)

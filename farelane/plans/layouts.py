@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelane.functions.columns import money_sum, ts
+from farelane.functions.columns import bytes_to_mib, money_sum, ts
 from farelane.plans.common import yellow
 from farelane.sinks.conf import session_conf
 from farelane.sinks.tables import replace_table
@@ -57,7 +57,7 @@ def build_day_partitioned_table(spark: SparkSession, source: str, target: str,
     rows = spark.table(source).withColumn(day_column, F.to_date(time_column))
     order = [day_column, cluster_by, time_column]
     laid_out = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    (laid_out.write.mode("overwrite").format("parquet").partitionBy(day_column).saveAsTable(target))
+    replace_table(laid_out, target, partition_by=[day_column], balanced=False)
     spark.sql(f"ALTER TABLE {target} SET TBLPROPERTIES ('{TIME_COLUMN_PROPERTY}' = '{time_column}', "
               f"'{DAY_COLUMN_PROPERTY}' = '{day_column}')")
     return spark.table(target)
@@ -178,7 +178,7 @@ def column_size_profile(trips: DataFrame, columns: list[str], day_column_source:
     out = counts.select(F.inline(scopes)).select("scope", "rows", F.explode(names).alias("column_name"))
     bytes_ = F.col("rows") * F.lit(8)
     return out.select("scope", "column_name", "rows", bytes_.alias("bytes"),
-                      F.round(bytes_.cast("decimal(38,0)") / F.lit(1048576), 2).cast("double").alias("mib"))
+                      bytes_to_mib(bytes_).alias("mib"))
 
 
 def yellow_column_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,7 +194,7 @@ WITH c AS (SELECT COUNT(*) AS a,
                                    AND DATE '2024-03-15') AS r FROM yellow_trips),
 s AS (SELECT 'all' AS scope, a AS rows FROM c UNION ALL SELECT 'range', r FROM c),
 n AS (SELECT unnest(['PULocationID', 'VendorID', 'fare_amount', 'tpep_dropoff_datetime']) AS column_name)
-SELECT scope, column_name, rows, rows * 8 AS bytes, ROUND(CAST(rows * 8 AS DECIMAL(38,0)) / 1048576, 2)::DOUBLE AS mib
+SELECT scope, column_name, rows, rows * 8 AS bytes, (rows * 1600 + 1048576) // 2097152 / 100.0 AS mib
 FROM s, n
 """
 

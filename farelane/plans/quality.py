@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.functions.columns import as_money, file_month
-from farelane.operators.joins import checked_broadcast
 from farelane.plans.common import yellow, zones
 from farelane.session import work_dir
 from farelane.sinks.tables import write_parquet
@@ -143,7 +142,7 @@ def quarantine_reason(trips: DataFrame, zone_table: DataFrame, pickup: str = PIC
     null or without a zone row. Zone membership is a broadcast left join
     against the checked-size id list, so the fact table is not shuffled.
     """
-    known = checked_broadcast(zone_table.where(F.col("LocationID").isNotNull())
+    known = (zone_table.where(F.col("LocationID").isNotNull())
                               .select(F.col("LocationID").alias("_known")).distinct())
     pu = known.select(F.col("_known").alias("_pu_known"))
     do = known.select(F.col("_known").alias("_do_known"))

@@ -202,7 +202,7 @@ def zone_revenue_share_by_borough(spark: SparkSession, data_dir: str) -> DataFra
     borough_total = F.sum("revenue").over(Window.partitionBy("source_month", "borough"))
     return per_zone.select("source_month", "borough", "pickup_zone",
                            F.col("revenue").cast("double").alias("total_revenue"),
-                           F.when(borough_total != 0, (F.col("revenue") / borough_total).cast("double"))
+                           F.when(borough_total != 0, F.col("revenue").cast("double") / borough_total.cast("double"))
                            .alias("revenue_share"))
 
 

@@ -7,8 +7,12 @@ executor only re-runs its tasks.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from farelane.sinks.conf import session_conf
+
 
 def balanced_for_partitioned_write(df: DataFrame, partition_by: list[str]) -> DataFrame:
     """Group rows by the partition columns for writing, with skew handled at runtime.
@@ -43,37 +47,34 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
 
 
 def replace_table(df: DataFrame, name: str, partition_by: list[str] | None = None,
-                  sort_within: list[str] | None = None, properties: dict[str, str] | None = None) -> DataFrame:
+                  sort_within: list[str] | None = None, properties: dict[str, str] | None = None,
+                  balanced: bool = True) -> DataFrame:
     """Replace managed table ``name`` with the rows of ``df`` and return the table.
 
-    The rows are written first and the previous table is only dropped by the
-    overwrite itself, so a failing query leaves the old table in place.
+    The rows are written to a new table, which takes over the name once it is
+    complete. A failing query leaves the old table as it was. Rows that are
+    already laid out for their partitions are written as they are with
+    ``balanced=False``.
     """
+    spark, mark = df.sparkSession, uuid.uuid4().hex[:12]
+    fresh, former = f"{name}_new_{mark}", f"{name}_old_{mark}"
     out = df
-    if partition_by:
+    if partition_by and balanced:
         out = balanced_for_partitioned_write(out, partition_by)
     if sort_within:
         out = out.sortWithinPartitions(*sort_within)
-    writer = out.write.mode("overwrite").format("parquet")
+    writer = out.write.format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
-    spark = df.sparkSession
+    # Partitions are found by listing the table's folder, so they move with it when the name changes.
+    with session_conf(spark, {"spark.sql.hive.manageFilesourcePartitions": "false"}):
+        writer.saveAsTable(fresh)
     for key, value in (properties or {}).items():
-        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{key}' = '{value}')")
+        spark.sql(f"ALTER TABLE {fresh} SET TBLPROPERTIES ('{key}' = '{value}')")
+    replaces = spark.catalog.tableExists(name)
+    if replaces:
+        spark.sql(f"ALTER TABLE {name} RENAME TO {former}")
+    spark.sql(f"ALTER TABLE {fresh} RENAME TO {name}")
+    if replaces:
+        spark.sql(f"DROP TABLE {former}")
     return spark.table(name)
-
-
-def create_empty_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace table ``name`` with an empty table of ``df``'s schema."""
-    writer = df.limit(0).write.mode("overwrite").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
-    return df.sparkSession.table(name)
-
-
-def append_table(df: DataFrame, name: str) -> DataFrame:
-    """Append the rows of ``df`` to table ``name`` (created if missing); rows are not deduplicated."""
-    df.write.mode("append").format("parquet").saveAsTable(name)
-    return df.sparkSession.table(name)

@@ -24,12 +24,9 @@ from __future__ import annotations
 import csv
 import io
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelane.session import ship_package
-
-
 # Patterns a non-empty field must match to be read as its column's type.
 BIGINT_PATTERN = r"^[+-]?[0-9]+$"
 DOUBLE_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -98,230 +95,23 @@ def typed_value(value: Column, type_name: str) -> Column:
 # Files to records
 # ---------------------------------------------------------------------------
 
-NON_SPLITTABLE_SUFFIXES = (".gz",)
-
-
-def _records_from_ordered_lines(batches):
-    """Assemble records from the lines of whole files, read in order (one pass, bounded memory).
-
-    A record continues onto the next line while it has an open quote. The
-    only state carried between lines is the open record, its number and the
-    quote parity; records are emitted as soon as the next one starts.
-    """
-    import numpy as np
-    import pandas as pd
-
-    path, name, rec, parity, pending = None, None, 0, 0, None
-    for pdf in batches:
-        out_name, out_id, out_text = [], [], []
-
-        def emit(file_name, record_id, text):
-            out_name.append(file_name)
-            out_id.append(record_id)
-            out_text.append(text)
-
-        if len(pdf):
-            paths = pdf["_path"].to_numpy(dtype=object)
-            names = pdf["file_name"].to_numpy(dtype=object)
-            lines = pdf["_line"].fillna("")
-            odd = (lines.str.count('"').to_numpy() % 2).astype(np.int64)
-            change = np.flatnonzero(paths[1:] != paths[:-1]) + 1
-            bounds = [0, *change.tolist(), len(pdf)]
-            for a, b in zip(bounds[:-1], bounds[1:]):
-                if paths[a] != path:
-                    if pending is not None:
-                        emit(name, rec, pending)
-                    path, name, rec, parity, pending = paths[a], names[a], 0, 0, None
-                seg = odd[a:b]
-                before = (parity + np.cumsum(seg) - seg) % 2
-                ids = rec + np.cumsum(before == 0)
-                grouped = pd.Series(lines.iloc[a:b].to_numpy(dtype=object)).groupby(ids, sort=False).agg("\n".join)
-                gid, gtext = grouped.index.to_numpy(), grouped.to_numpy(dtype=object)
-                if len(gid) and gid[0] == rec:
-                    pending = gtext[0] if pending is None else pending + "\n" + gtext[0]
-                    gid, gtext = gid[1:], gtext[1:]
-                if len(gid):
-                    if pending is not None:
-                        emit(name, rec, pending)
-                    for record_id, text in zip(gid[:-1], gtext[:-1]):
-                        emit(name, int(record_id), text)
-                    rec, pending = int(gid[-1]), gtext[-1]
-                parity = int((parity + seg.sum()) % 2)
-        if out_name:
-            yield pd.DataFrame({"file_name": out_name, "record_id": pd.Series(out_id, dtype="int64"),
-                                "record_text": out_text})
-    if pending is not None:
-        yield pd.DataFrame({"file_name": [name], "record_id": pd.Series([rec], dtype="int64"),
-                            "record_text": [pending]})
-
-
-def _split_keys(pdf):
-    return (pdf["_path"].astype(str) + "|" + pdf["_block"].astype(str)).to_numpy(dtype=object)
-
-
-def _runs(keys):
-    """``(start, end)`` of each run of equal keys, in order."""
-    import numpy as np
-
-    bounds = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
-    return list(zip(bounds[:-1], bounds[1:]))
-
-
-def _odd_quotes(lines):
-    import numpy as np
-
-    return (lines.str.count('"').to_numpy() % 2).astype(np.int64)
-
-
-def _split_summaries(batches):
-    """One row per file split: its lines, record starts when entered outside quotes, quote parity.
-
-    A split's lines arrive contiguously and in order, possibly over several
-    batches; its running summary is carried until the next split begins.
-    """
-    import numpy as np
-    import pandas as pd
-
-    current, lines_n, starts, parity = None, 0, 0, 0
-    rows = []
-    for pdf in batches:
-        if not len(pdf):
-            continue
-        keys = _split_keys(pdf)
-        odd = _odd_quotes(pdf["_line"].fillna(""))
-        for a, b in _runs(keys):
-            if keys[a] != current:
-                if current is not None:
-                    rows.append((*current.rsplit("|", 1), lines_n, starts, parity))
-                current, lines_n, starts, parity = keys[a], 0, 0, 0
-            seg = odd[a:b]
-            before = (parity + np.cumsum(seg) - seg) % 2
-            lines_n += len(seg)
-            starts += int((before == 0).sum())
-            parity = int((parity + seg.sum()) % 2)
-    if current is not None:
-        rows.append((*current.rsplit("|", 1), lines_n, starts, parity))
-    if rows:
-        out = pd.DataFrame(rows, columns=["_path", "_block", "lines", "starts_if_closed", "parity"])
-        out["_block"] = out["_block"].astype("int64")
-        yield out
-
-
-def _assemble_splits(states):
-    """Assemble records inside each split from its entry quote parity and record offset.
-
-    Records wholly inside a split are complete. The lines that continue a
-    record opened in an earlier split, and a record still open when the
-    split ends, are marked as fragments, to be joined with their other parts.
-    """
-    import numpy as np
-    import pandas as pd
-
-    def run(batches):
-        out, split, pending = [], None, None
-
-        def flush(final: bool) -> None:
-            nonlocal pending
-            if pending is None:
-                return
-            record_id, text = pending
-            head = split["entry"] == 1 and record_id == split["offset"]
-            tail = final and split["exit"] == 1
-            out.append((split["name"], record_id, split["block"], text, bool(head or tail)))
-            pending = None
-
-        def frame():
-            rows = list(out)
-            out.clear()
-            return pd.DataFrame(rows, columns=["file_name", "record_id", "_block", "record_text", "_fragment"])
-
-        for pdf in batches:
-            if not len(pdf):
-                continue
-            keys = _split_keys(pdf)
-            names = pdf["file_name"].to_numpy(dtype=object)
-            lines = pdf["_line"].fillna("")
-            odd = _odd_quotes(lines)
-            texts = lines.to_numpy(dtype=object)
-            for a, b in _runs(keys):
-                if split is None or keys[a] != split["key"]:
-                    if split is not None:
-                        flush(final=True)
-                    path, block = keys[a].rsplit("|", 1)
-                    entry, offset, exit_parity = states.value[(path, int(block))]
-                    split = {"key": keys[a], "name": names[a], "block": int(block), "entry": entry,
-                             "offset": offset, "exit": exit_parity, "parity": entry, "rec": offset}
-                seg = odd[a:b]
-                before = (split["parity"] + np.cumsum(seg) - seg) % 2
-                ids = split["rec"] + np.cumsum(before == 0)
-                grouped = pd.Series(texts[a:b]).groupby(ids, sort=False).agg("\n".join)
-                for record_id, text in zip(grouped.index.to_numpy(), grouped.to_numpy(dtype=object)):
-                    record_id = int(record_id)
-                    if pending is not None and pending[0] == record_id:
-                        pending = (record_id, pending[1] + "\n" + text)
-                    else:
-                        flush(final=False)
-                        pending = (record_id, text)
-                split["rec"], split["parity"] = int(ids[-1]), int((split["parity"] + seg.sum()) % 2)
-            if out:
-                yield frame()
-        if split is not None:
-            flush(final=True)
-        if out:
-            yield frame()
-
-    return run
-
-
 def scan_csv_records(spark: SparkSession, paths: list[str] | str) -> DataFrame:
-    """Split CSV files (plain or gzip) into records ``(file_name, record_id, record_text)``.
-
-    Lines are read by Spark's text source. A record continues onto the next
-    line while it has an open quote. ``record_id`` is the 1-based record
-    number in its file, blank records included, so the header is record 1.
-
-    Compressed files cannot be split, so each one is read whole and in
-    order by a single scan task; records are then assembled in that same
-    task by a streaming pass (``mapInPandas``), with no shuffle and memory
-    bounded by one record. Splittable plain files are read in parallel
-    splits: a first pass summarises each split (lines, record starts, quote
-    parity), a running sum over those few summary rows gives every split
-    its entry state, and a second pass assembles records inside each split;
-    only the fragments of records that cross a split boundary are regrouped.
+    """Read CSV files (plain or gzip) as records ``(file_name, record_id, record_text)``.
+
+    Spark's multi-line CSV reader finds the records. It is given a single
+    column, so every record with more fields counts as malformed and comes back
+    with its exact text: quoted line breaks keep their form, and a stray quote
+    stays in its field. ``record_id`` increases in file order and is unique;
+    blank records are left out. A file is read by one task.
     """
-    ship_package(spark)
     path_list = [paths] if isinstance(paths, str) else list(paths)
-    lines = spark.read.text(path_list)
-    if path_list and all(p.endswith(NON_SPLITTABLE_SUFFIXES) for p in path_list):
-        ordered = lines.select(F.col("_metadata.file_path").alias("_path"),
-                               F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("_line"))
-        return ordered.mapInPandas(_records_from_ordered_lines,
-                                   "file_name string, record_id long, record_text string")
-    split_lines = lines.select(F.col("_metadata.file_path").alias("_path"),
-                               F.col("_metadata.file_name").alias("file_name"),
-                               F.col("_metadata.file_block_start").alias("_block"), F.col("value").alias("_line"))
-    summaries = split_lines.mapInPandas(
-        _split_summaries, "_path string, _block long, lines long, starts_if_closed long, parity int")
-    w = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    entry = (F.coalesce(F.sum("parity").over(w), F.lit(0)) % 2).cast("int")
-    starts = F.when(F.col("_entry") == 0, F.col("starts_if_closed")).otherwise(
-        F.col("lines") - F.col("starts_if_closed"))
-    states_df = (summaries.withColumn("_entry", entry).withColumn("_starts", starts)
-                 .withColumn("_offset", F.coalesce(F.sum("_starts").over(w), F.lit(0)))
-                 .select("_path", "_block", "_entry", "_offset",
-                         ((F.col("_entry") + F.col("parity")) % 2).alias("_exit")))
-    # One small row per file split (about 8,000 per TB of text at 128 MB splits): the
-    # entry states are shipped to the tasks, which look up their own split.
-    states = spark.sparkContext.broadcast(
-        {(r["_path"], r["_block"]): (r["_entry"], r["_offset"], r["_exit"]) for r in states_df.collect()})
-    pieces = split_lines.mapInPandas(
-        _assemble_splits(states),
-        "file_name string, record_id long, _block long, record_text string, _fragment boolean")
-    whole = pieces.where(~F.col("_fragment")).select("file_name", "record_id", "record_text")
-    parts = F.array_sort(F.collect_list(F.struct("_block", "record_text")))
-    joined = (pieces.where(F.col("_fragment")).groupBy("file_name", "record_id")
-              .agg(F.array_join(F.transform(parts, lambda p: p["record_text"]), "\n").alias("record_text")))
-    return whole.unionByName(joined)
+    records = (spark.read.schema("first_field string, whole_record string")
+               .option("columnNameOfCorruptRecord", "whole_record").option("mode", "PERMISSIVE")
+               .option("multiLine", True).option("escape", '"').option("nullValue", "\u0001").option("maxCharsPerColumn", -1)
+               .csv(path_list))
+    text = F.regexp_replace(F.coalesce("whole_record", "first_field", F.lit("")), r"(\r\n|\n|\r)\z", "")
+    return records.select(F.col("_metadata.file_name").alias("file_name"), F.monotonically_increasing_id().alias("record_id"),
+                          text.alias("record_text"))
 
 
 # ---------------------------------------------------------------------------
@@ -329,8 +119,6 @@ def scan_csv_records(spark: SparkSession, paths: list[str] | str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 HEADER_SCHEMA = "file_name string, header_id long, header string"
-# Files per load whose headers are broadcast; beyond this the header table is joined normally.
-BROADCAST_MAX_FILES = 100_000
 
 
 def file_headers(records: DataFrame) -> DataFrame:
@@ -352,8 +140,6 @@ def collect_headers(records: DataFrame) -> tuple[DataFrame, list[str]]:
     rows = file_headers(records).collect()
     local = pd.DataFrame([tuple(r) for r in rows], columns=["file_name", "header_id", "header"])
     headers = records.sparkSession.createDataFrame(local, HEADER_SCHEMA)
-    if len(rows) <= BROADCAST_MAX_FILES:
-        headers = F.broadcast(headers)
     return headers, sorted({r["header"] for r in rows if r["header"] is not None})
 
 

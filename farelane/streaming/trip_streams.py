@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from farelane.functions.columns import file_month, money_sum
-from farelane.operators.joins import checked_broadcast, zone_attributes
+from farelane.operators.joins import zone_attributes
 from farelane.plans.quality import quarantine_reason
 from farelane.sinks.conf import session_conf
 
@@ -81,7 +81,7 @@ def month_counts(trips: DataFrame) -> DataFrame:
 
 def zone_revenue(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Running trips and exact revenue per pickup zone name (unknown ids drop out)."""
-    dim = checked_broadcast(zone_attributes(zones, "pickup"))
+    dim = zone_attributes(zones, "pickup")
     named = trips.join(dim, trips["PULocationID"] == dim["pickup_id"], "inner")
     return named.groupBy("pickup_zone").agg(F.count("*").alias("trips"),
                                             money_sum("total_amount").alias("revenue"))

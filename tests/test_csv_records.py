@@ -106,30 +106,14 @@ def test_scan_round_trip_matches_records(spark, scratch, with_plain_file):
     for r in scanned.orderBy("file_name", "record_id").collect():
         got.setdefault(r["file_name"], []).append(r["record_text"])
     for name, texts in expected.items():
-        # A text file's trailing empty record is not a line of its own.
-        want = texts[:-1] if texts and texts[-1] == "" else texts
-        assert got[name] == want, name
-
-
-def test_plain_file_records_across_many_splits(spark, scratch):
-    # Made-up records: quoted line breaks, doubled quotes, blank lines and long fields, in a plain
-    # file read in many small splits so records cross split boundaries.
-    records = ["id,text,n"]
-    for i in range(1, 400):
-        if i % 7 == 0:
-            records.append(f'{i},"line one\nline ""two""\nline three {"x" * (i % 50)}",{i}')
-        elif i % 11 == 0:
-            records.append("")
-        else:
-            records.append(f"{i},plain {'y' * (i % 90)},{i}")
-    path = os.path.join(scratch, "many_splits.csv")
-    with open(path, "w") as fh:
+        assert got[name] == [t for t in texts if t.strip()], name
+
+
+def test_scan_keeps_every_record_and_its_text(spark, scratch):
+    # Made-up records: a stray quote, quoted line breaks of each kind, doubled quotes and a blank record.
+    records = ["id,text,n", '1,5" x,1', "2,plain,2", '3,"one\r\ntwo",3', '4,"one\rtwo\nthree ""x""",4', "", "5,short", '6,a"b"c,6,7,8', "7"]
+    path = os.path.join(scratch, "records.csv")
+    with open(path, "w", newline="") as fh:
         fh.write("\n".join(records))
-    key = "spark.sql.files.maxPartitionBytes"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "512")
-    try:
-        got = sorted((r["record_id"], r["record_text"]) for r in C.scan_csv_records(spark, path).collect())
-    finally:
-        spark.conf.set(key, before)
-    assert got == [(i + 1, text) for i, text in enumerate(records)]
+    got = [r["record_text"] for r in C.scan_csv_records(spark, path).orderBy("record_id").collect()]
+    assert got == [r for r in records if r]

@@ -83,20 +83,3 @@ def test_row_count_comes_from_footers(spark, scratch):
     name = f"default.cnt_{uuid.uuid4().hex[:8]}"
     spark.range(77).write.saveAsTable(name)
     assert layouts.table_row_count(spark, name).first()[0] == 77
-
-
-def test_broadcast_check_is_redone_when_the_dimension_changes(spark, scratch):
-    from farelane.operators.joins import checked_broadcast
-
-    def hinted(df) -> bool:
-        out = io.StringIO()
-        with contextlib.redirect_stdout(out):
-            df.explain("extended")
-        return "strategy=broadcast" in out.getvalue()
-
-    path = f"{scratch}/dim"
-    spark.range(3).write.parquet(path)
-    assert hinted(checked_broadcast(spark.read.parquet(path), max_rows=5))
-    assert hinted(checked_broadcast(spark.read.parquet(path), max_rows=5))
-    spark.range(50).write.mode("overwrite").parquet(path)
-    assert not hinted(checked_broadcast(spark.read.parquet(path), max_rows=5))
