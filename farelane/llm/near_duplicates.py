@@ -33,7 +33,7 @@ COORDINATES = 32
 MIN_MATCHES = 17
 SIMILAR_PERCENT = 80
 #: Changes of a document against its hub are kept up to this many shingles; beyond, full sets are compared.
-MOST_CHANGES = 256
+MOST_CHANGES = 128
 
 _FACTORS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -158,9 +158,10 @@ def _with_changes(measured: DataFrame) -> DataFrame:
     hub_set, own_set = (F.when(hub_is_left, a).otherwise(F.col(b)) for a, b in
                         ((F.col("left_set"), "right_set"), (F.col("right_set"), "left_set")))
     few = F.col("together") - F.col("both") <= MOST_CHANGES
+    short = lambda shingles: F.transform(shingles, lambda s: F.shiftright(s, 32).cast("int"))
     return measured.select("left", "right", "hub", "both", "together", F.size(hub_set).alias("hub_size"),
-                           F.when(few, F.array_except(hub_set, own_set)).alias("lacks"),
-                           F.when(few, F.array_except(own_set, hub_set)).alias("adds"))
+                           F.when(few, short(F.array_except(hub_set, own_set))).alias("lacks"),
+                           F.when(few, short(F.array_except(own_set, hub_set))).alias("adds"))
 
 
 def _links(measured: DataFrame, percent: int) -> DataFrame:
@@ -189,7 +190,7 @@ def _remaining_pairs(facts: DataFrame, links: DataFrame, measured: DataFrame, pe
 
     A pair is reported once, by the list of the rarest value it shares. Where
     both documents are known by their changes against the same hub, these give
-    their exact similarity, and only similar pairs are reported.
+    their similarity, and only pairs that are or may be similar are reported.
     """
     groups = connected_components(links, "left", "right").withColumnRenamed("node", "doc_id")
     members = (facts.join(groups, "doc_id", "left").join(_landmarks(measured), "doc_id", "left")
@@ -197,7 +198,8 @@ def _remaining_pairs(facts: DataFrame, links: DataFrame, measured: DataFrame, pe
                        F.explode("prefix").alias("value")))
     common = F.array_intersect("a.shared", "b.shared")
     both = (F.col("a.hub_size") - F.size(F.array_union("a.lacks", "b.lacks")) + F.size(F.array_intersect("a.adds", "b.adds")))
-    unlike = (F.col("a.hub") == F.col("b.hub")) & (both * (100 + percent) < (F.col("a.n_shingles") + F.col("b.n_shingles")) * percent)
+    # Changes are shortened to 32 bits; two more shingles make up for any that fall together. Links are confirmed on full sets.
+    unlike = (F.col("a.hub") == F.col("b.hub")) & ((both + 2) * (100 + percent) < (F.col("a.n_shingles") + F.col("b.n_shingles")) * percent)
     return (members.alias("a").join(members.alias("b"), "value")
             .where("a.label != b.label and a.doc_id < b.doc_id").where(_sizes_fit("a.n_shingles", "b.n_shingles", percent))
             .where((F.size(common) >= MIN_MATCHES) & (F.get(common, F.lit(0)) == F.shiftright("value", 32).cast("int")))
