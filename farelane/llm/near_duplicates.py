@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelane.llm.components import connected_components
+from farelane.llm.components import connected_components, joined_components
 from farelane.llm.documents import map_texts, read_table
 from farelane.llm.textarrays import Block, SpanHasher, mix, text_blocks, windows, words
 from farelane.session import checkpoint_dir
@@ -140,10 +140,6 @@ def _full_sets_of(docs: DataFrame, ids: DataFrame, shingle_words: int) -> DataFr
     return map_texts(texts, lambda column: _full_sets(column, shingle_words), "shingles array<bigint>").checkpoint()
 
 
-def _ends(pairs: DataFrame) -> DataFrame:
-    return pairs.select(F.explode(F.array("left", "right")).alias("doc_id")).distinct()
-
-
 def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Add to each pair the shingles both documents share (both) and have together, and the two sets."""
     a = sets.select(F.col("doc_id").alias("left"), F.col("shingles").alias("left_set"))
@@ -176,24 +172,25 @@ def _landmarks(measured: DataFrame) -> DataFrame:
     return known.groupBy(other.alias("doc_id")).agg(F.max(F.struct("compared", "hub", "hub_size", "lacks", "adds")).alias("mark"))
 
 
-def _still_apart(pairs: DataFrame, links: DataFrame) -> DataFrame:
-    """The pairs that ``links`` don't connect yet."""
-    groups = connected_components(links, "left", "right")
+def _still_apart(pairs: DataFrame, measured: DataFrame, percent: int) -> DataFrame:
+    """The pairs of which both documents aren't known to be linked with the same hub."""
+    linked = measured.where(F.col("both") * 100 >= F.col("together") * percent).select("left", "right", "hub")
+    stars = (linked.join(linked.groupBy("hub").agg(F.count("*").alias("links")), "hub")
+             .select(F.explode(F.array("left", "right")).alias("doc_id"), F.struct("links", "hub").alias("star"))
+             .groupBy("doc_id").agg(F.max("star").alias("star")))
     for side in ("left", "right"):
-        pairs = (pairs.join(groups.select(F.col("node").alias(side), F.col("component").alias(f"{side}_group")), side, "left")
-                 .withColumn(f"{side}_group", F.coalesce(f"{side}_group", side)))
-    return pairs.where("left_group != right_group").select("left", "right")
+        pairs = pairs.join(stars.select(F.col("doc_id").alias(side), F.col("star.hub").alias(f"{side}_hub")), side, "left")
+    return pairs.where("left_hub is null or right_hub is null or left_hub != right_hub").select("left", "right")
 
 
-def _remaining_pairs(facts: DataFrame, links: DataFrame, measured: DataFrame, percent: int) -> DataFrame:
-    """Likely pairs among all members of each list that ``links`` don't connect yet.
+def _remaining_pairs(facts: DataFrame, groups: DataFrame, measured: DataFrame, percent: int) -> DataFrame:
+    """Likely pairs among all members of each list that aren't in the same one of ``groups`` yet.
 
     A pair is reported once, by the list of the rarest value it shares. Where
     both documents are known by their changes against the same hub, these give
     their similarity, and only pairs that are or may be similar are reported.
     """
-    groups = connected_components(links, "left", "right").withColumnRenamed("node", "doc_id")
-    members = (facts.join(groups, "doc_id", "left").join(_landmarks(measured), "doc_id", "left")
+    members = (facts.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").join(_landmarks(measured), "doc_id", "left")
                .select("doc_id", "n_shingles", "shared", F.coalesce("component", "doc_id").alias("label"), "mark.*",
                        F.explode("prefix").alias("value")))
     common = F.array_intersect("a.shared", "b.shared")
@@ -226,18 +223,13 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     facts = _shared_values(classes).checkpoint()
     central = _hub_pairs(facts, F.col("heat"), percent).checkpoint()
     scattered = _hub_pairs(facts, F.xxhash64("value", "doc_id"), percent).checkpoint()
-    sets = _full_sets_of(docs, _ends(central.union(scattered)), shingle_words)
+    sets = _full_sets_of(docs, facts.select("doc_id"), shingle_words)
 
     measured = _with_changes(_measured(central, sets)).checkpoint()
-    links = _links(measured, percent)
-    links = links.union(_links(_measured(_still_apart(scattered, links), sets), percent)).checkpoint()
-    rest = _remaining_pairs(facts, links, measured, percent).join(central, ["left", "right"], "left_anti").checkpoint()
-    unread = _ends(rest).join(sets, "doc_id", "left_anti").checkpoint()
-    if not unread.isEmpty():
-        sets = sets.union(_full_sets_of(docs, unread, shingle_words))
-    links = links.union(_links(_measured(rest, sets), percent))
-
-    groups = connected_components(links, "left", "right").withColumnRenamed("node", "first_id")
+    links = _links(measured, percent).union(_links(_measured(_still_apart(scattered, measured, percent), sets), percent))
+    groups = connected_components(links, "left", "right")
+    rest = _remaining_pairs(facts, groups, measured, percent).join(central, ["left", "right"], "left_anti")
+    groups = joined_components(groups, _links(_measured(rest, sets), percent), "left", "right").withColumnRenamed("node", "first_id")
     named = (classes.withColumnRenamed("doc_id", "first_id").join(groups, "first_id", "left")
              .select(*same, F.coalesce("component", "first_id").alias("component_id")))
     found = signed.join(named, same, "left").select(
