@@ -18,6 +18,8 @@ of these lists.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 from farelane.llm.components import connected_components, joined_components
 from farelane.llm.documents import map_texts, read_table
 from farelane.llm.textarrays import Block, SpanHasher, mix, text_blocks, windows, words
-from farelane.session import checkpoint_dir
+from farelane.session import checkpoint_dir, work_dir
 
 COORDINATES = 32
 #: A pair at similarity 0.8 has fewer equal coordinates than this about once in 7,000 times, one at 0.85 once in 500,000.
@@ -89,12 +91,28 @@ def _signatures(texts: pa.Array, shingle_words: int) -> dict[str, np.ndarray | p
                                      np.concatenate([[0], np.cumsum(has * COORDINATES)]))}
 
 
-def _full_sets(texts: pa.Array, shingle_words: int) -> dict[str, pa.Array]:
-    parts = [shingle_sets(block, shingle_words) for block in text_blocks(texts)]
-    if not parts:
-        return {"shingles": pa.array([], pa.list_(pa.int64()))}
-    return {"shingles": _list_array(np.concatenate([s for s, _ in parts]),
-                                    np.cumsum([0, *np.concatenate([np.diff(b) for _, b in parts])]))}
+def _sets_one_by_one(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
+    for block in text_blocks(texts):
+        sets, bounds = shingle_sets(block, shingle_words)
+        yield from (sets[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True))
+
+
+def _compare(batch: pa.RecordBatch, shingle_words: int) -> dict[str, pa.Array]:
+    """Compare the whole shingle sets of each pair of texts in ``batch``."""
+    both, together, hub_size, lacks, adds = [], [], [], [], []
+    for left, right, hub_is_left in zip(_sets_one_by_one(batch["left_text"], shingle_words), _sets_one_by_one(batch["right_text"], shingle_words),
+                                        batch["hub_is_left"].to_pylist(), strict=True):
+        hub, own = (left, right) if hub_is_left else (right, left)
+        missing, added = (np.setdiff1d(x, y, assume_unique=True) for x, y in ((hub, own), (own, hub)))
+        both.append(len(hub) - len(missing))
+        together.append(len(hub) + len(added))
+        hub_size.append(len(hub))
+        few = len(missing) + len(added) <= MOST_CHANGES
+        lacks.append((missing >> np.uint64(32)).astype(np.uint32).view(np.int32) if few else None)
+        adds.append((added >> np.uint64(32)).astype(np.uint32).view(np.int32) if few else None)
+    counts = {"both": both, "together": together, "hub_size": hub_size}
+    return {name: pa.array(values, pa.int64()) for name, values in counts.items()} | {
+        "lacks": pa.array(lacks, pa.list_(pa.int32())), "adds": pa.array(adds, pa.list_(pa.int32()))}
 
 
 def _shared_values(classes: DataFrame) -> DataFrame:
@@ -134,30 +152,31 @@ def _hub_pairs(facts: DataFrame, order: Column, percent: int) -> DataFrame:
     return pairs.join(a, "left").join(b, "right").where(_enough_matches("left_shared", "right_shared")).select("left", "right", "hub")
 
 
-def _full_sets_of(docs: DataFrame, ids: DataFrame, shingle_words: int) -> DataFrame:
-    """Whole shingle sets (doc_id, shingles) of some documents."""
-    texts = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return map_texts(texts, lambda column: _full_sets(column, shingle_words), "shingles array<bigint>").checkpoint()
+def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Whole texts (doc_id, text) of some documents, written once for all comparisons."""
+    folder = work_dir(docs.sparkSession, "compared-texts")
+    docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).write.parquet(folder)
+    return docs.sparkSession.read.parquet(folder)
 
 
-def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add to each pair the shingles both documents share (both) and have together, and the two sets."""
-    a = sets.select(F.col("doc_id").alias("left"), F.col("shingles").alias("left_set"))
-    b = sets.select(F.col("doc_id").alias("right"), F.col("shingles").alias("right_set"))
-    return (pairs.join(a, "left").join(b, "right").withColumn("both", F.size(F.array_intersect("left_set", "right_set")))
-            .withColumn("together", F.size("left_set") + F.size("right_set") - F.col("both")))
+def _measured(pairs: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
+    """Compare the documents of each pair (left, right, hub), where hub is one of the two.
+
+    Adds how many shingles they share (both) and have together, the size of the
+    hub's set, and what the other document lacks and adds against it, null where
+    that is much. Texts are shuffled, not their sets, as they compress well.
+    """
+    a, b = (texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"{side}_text")) for side in ("left", "right"))
+    ids = ["left", "right", "hub"]
+    fields = ", ".join(f"`{name}` {pairs.schema[name].dataType.simpleString()}" for name in ids)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = _compare(batch, shingle_words)
+            yield pa.RecordBatch.from_arrays([*(batch[name] for name in ids), *found.values()], names=[*ids, *found])
 
-def _with_changes(measured: DataFrame) -> DataFrame:
-    """Replace the sets of a document and its hub by what the document lacks and adds, null where that is much."""
-    hub_is_left = F.col("left") == F.col("hub")
-    hub_set, own_set = (F.when(hub_is_left, a).otherwise(F.col(b)) for a, b in
-                        ((F.col("left_set"), "right_set"), (F.col("right_set"), "left_set")))
-    few = F.col("together") - F.col("both") <= MOST_CHANGES
-    short = lambda shingles: F.transform(shingles, lambda s: F.shiftright(s, 32).cast("int"))
-    return measured.select("left", "right", "hub", "both", "together", F.size(hub_set).alias("hub_size"),
-                           F.when(few, short(F.array_except(hub_set, own_set))).alias("lacks"),
-                           F.when(few, short(F.array_except(own_set, hub_set))).alias("adds"))
+    return (pairs.join(a, "left").join(b, "right").select(*ids, (F.col("left") == F.col("hub")).alias("hub_is_left"), "left_text", "right_text")
+            .mapInArrow(run, f"{fields}, both bigint, together bigint, hub_size bigint, lacks array<int>, adds array<int>"))
 
 
 def _links(measured: DataFrame, percent: int) -> DataFrame:
@@ -180,7 +199,7 @@ def _still_apart(pairs: DataFrame, measured: DataFrame, percent: int) -> DataFra
              .groupBy("doc_id").agg(F.max("star").alias("star")))
     for side in ("left", "right"):
         pairs = pairs.join(stars.select(F.col("doc_id").alias(side), F.col("star.hub").alias(f"{side}_hub")), side, "left")
-    return pairs.where("left_hub is null or right_hub is null or left_hub != right_hub").select("left", "right")
+    return pairs.where("left_hub is null or right_hub is null or left_hub != right_hub").select("left", "right", "hub")
 
 
 def _remaining_pairs(facts: DataFrame, groups: DataFrame, measured: DataFrame, percent: int) -> DataFrame:
@@ -201,7 +220,7 @@ def _remaining_pairs(facts: DataFrame, groups: DataFrame, measured: DataFrame, p
             .where("a.label != b.label and a.doc_id < b.doc_id").where(_sizes_fit("a.n_shingles", "b.n_shingles", percent))
             .where((F.size(common) >= MIN_MATCHES) & (F.get(common, F.lit(0)) == F.shiftright("value", 32).cast("int")))
             .where(~F.coalesce(unlike, F.lit(False)))
-            .select(F.col("a.doc_id").alias("left"), F.col("b.doc_id").alias("right")).distinct())
+            .select(F.col("a.doc_id").alias("left"), F.col("b.doc_id").alias("right"), F.col("a.doc_id").alias("hub")).distinct())
 
 
 def find_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = SIMILAR_PERCENT) -> DataFrame:
@@ -223,13 +242,13 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     facts = _shared_values(classes).checkpoint()
     central = _hub_pairs(facts, F.col("heat"), percent).checkpoint()
     scattered = _hub_pairs(facts, F.xxhash64("value", "doc_id"), percent).checkpoint()
-    sets = _full_sets_of(docs, facts.select("doc_id"), shingle_words)
+    texts = _texts_of(docs, facts.select("doc_id"))
 
-    measured = _with_changes(_measured(central, sets)).checkpoint()
-    links = _links(measured, percent).union(_links(_measured(_still_apart(scattered, measured, percent), sets), percent))
+    measured = _measured(central, texts, shingle_words).checkpoint()
+    links = _links(measured, percent).union(_links(_measured(_still_apart(scattered, measured, percent), texts, shingle_words), percent))
     groups = connected_components(links, "left", "right")
     rest = _remaining_pairs(facts, groups, measured, percent).join(central, ["left", "right"], "left_anti")
-    groups = joined_components(groups, _links(_measured(rest, sets), percent), "left", "right").withColumnRenamed("node", "first_id")
+    groups = joined_components(groups, _links(_measured(rest, texts, shingle_words), percent), "left", "right").withColumnRenamed("node", "first_id")
     named = (classes.withColumnRenamed("doc_id", "first_id").join(groups, "first_id", "left")
              .select(*same, F.coalesce("component", "first_id").alias("component_id")))
     found = signed.join(named, same, "left").select(
