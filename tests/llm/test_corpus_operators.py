@@ -15,6 +15,7 @@ import sentencepiece
 
 from farelane.llm import (embedding_duplicates, language_id, near_duplicates, piece_codec, quality_classifier, quality_rules,
                           source_mixing, token_counts, toxicity, warc)
+from farelane.llm.components import connected_components, joined_components
 
 DOC_SCHEMA = "doc_id long, text string, lang string, source string, score string"
 WORDS = "river stone light over under winter garden letter music window silver morning the of and to".split()
@@ -63,6 +64,12 @@ def test_near_duplicates_equal_all_pairs(docs, rows, size):
         i: (len(sets[i]), group[i], group[i] == i) for i in sets}
 
 
+def test_components_take_further_links(spark):
+    first, more = (spark.createDataFrame(rows, "a bigint, b bigint") for rows in ([(1, 2), (4, 3), (8, 9)], [(2, 4), (6, 5), (7, 4), (3, 4)]))
+    found = joined_components(connected_components(first, "a", "b"), more, "a", "b").collect()
+    assert sorted(map(tuple, found)) == [(1, 1), (2, 1), (3, 1), (4, 1), (5, 5), (6, 5), (7, 1), (8, 8), (9, 8)]
+
+
 def test_near_duplicates_stage_keeps_one_row_of_each_group(spark, docs, rows):
     repeated = docs.union(docs.where("doc_id < 3"))
     kept = near_duplicates.keep_one_of_each_group(spark, repeated, "")
