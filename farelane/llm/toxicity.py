@@ -28,7 +28,8 @@ STEM_BYTES = range(4, 11)
 #: A stem is learned if this many toxic documents use it, and at most this share of its documents is clean.
 LEAST_DOCUMENTS = 2
 MOST_CLEAN = 0.02
-MAX_CANDIDATES = 2_000
+#: So many stems are brought to the driver at once; the choice doesn't depend on it.
+STEMS_AT_ONCE = 500
 THRESHOLD = 0.5
 
 INSULT, THREAT, TARGET, NEGATION, REPORT = range(1, 6)
@@ -44,6 +45,7 @@ WORDS = {
 
 _IS_LETTER = np.zeros(256, bool)
 _IS_LETTER[[*range(65, 91), *range(97, 123), *range(128, 256), ord("'")]] = True
+_TOP_BIT = np.uint64(1 << 63)
 _ENDS_CLAUSE = np.zeros(256, bool)
 _ENDS_CLAUSE[list(b".!?;\n")] = True
 
@@ -151,59 +153,84 @@ def _stem_sets(block: Block) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         yield size, stem[once], owner[once]
 
 
-def learn_stems(labelled: DataFrame) -> dict[int, np.ndarray]:
-    """The fewest stems that tell toxic documents (label 1) from clean ones (label 0), where no listed word does.
+def _candidate_stems(labelled: DataFrame) -> DataFrame:
+    """Stems that clean documents hardly use: size, stem, and docs, the toxic documents with no listed word that have it.
 
-    Candidates are stems that clean documents hardly use. They are picked one by
-    one, each time the stem found in most toxic documents that have none yet,
-    the longest on ties. So the other words of a much copied document aren't
-    taken for insults.
+    Of stems found in the same documents only the first by length is returned, as no other can add anything to it.
+    ``stem`` is the hash with its top bit flipped, so that it sorts like the unsigned number.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            toxic = batch.column(0).to_numpy(zero_copy_only=False) == 1
-            for block in text_blocks(batch.column(1)):
-                bad = toxic[block.first: block.first + block.n_texts]
+            row = batch.column(0).to_numpy()
+            toxic = batch.column(1).to_numpy(zero_copy_only=False) == 1
+            unexplained = toxic & (text_weights(batch.column(2), {}) == 0)
+            for block in text_blocks(batch.column(2)):
+                own = slice(block.first, block.first + block.n_texts)
                 for size, stem, owner in _stem_sets(block):
                     distinct, which = np.unique(stem, return_inverse=True)
-                    uses = [np.bincount(which, of[owner], len(distinct)).astype(np.int64) for of in (bad, ~bad)]
+                    uses = [np.bincount(which, of[own][owner], len(distinct)).astype(np.int64) for of in (toxic, ~toxic)]
+                    order = np.argsort(which, kind="stable")
+                    order = order[unexplained[own][owner[order]]]
+                    bounds = np.searchsorted(which[order], np.arange(len(distinct) + 1)).astype(np.int32)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(distinct), size)), pa.array(distinct.view(np.int64)), *map(pa.array, uses)],
-                        names=["size", "stem", "toxic", "clean"])
-
-    found = (labelled.select("label", "text").mapInArrow(count, "size bigint, stem bigint, toxic bigint, clean bigint")
-             .groupBy("size", "stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-             .where((F.col("toxic") >= LEAST_DOCUMENTS) & (F.col("clean") <= MOST_CLEAN * F.col("toxic")))
-             .orderBy(F.desc("toxic"), F.desc("size"), "stem").limit(MAX_CANDIDATES).toPandas())
-    sizes, stems = found["size"].to_numpy(np.int64), found["stem"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(stems)
-
-    def members(texts: pa.Array) -> dict[str, pa.Array]:
-        rows = []
-        for block in text_blocks(texts):
-            own = [[] for _ in range(block.n_texts)]
-            for _, stem, owner in _stem_sets(block):
-                known = np.flatnonzero(_among(stem, stems[order]))
-                for at, text in zip(order[np.searchsorted(stems[order], stem[known])].tolist(), owner[known].tolist(), strict=True):
-                    own[text].append(at)
-            rows.extend(own)
-        return {"stems": pa.array(rows, pa.list_(pa.int32()))}
-
-    unexplained = map_texts(labelled.where("label = 1"), lambda texts: members(texts) | {"weight": text_weights(texts, {})},
-                            "stems array<int>, weight double").where("weight = 0")
-    rows = unexplained.toPandas()["stems"]
-    uses = np.zeros((len(rows), len(stems)), np.float32)
-    for row, own in enumerate(rows):
-        uses[row, own] = 1
+                        [pa.array(np.full(len(distinct), size)), pa.array((distinct ^ _TOP_BIT).view(np.int64)), *map(pa.array, uses),
+                         pa.ListArray.from_arrays(pa.array(bounds), pa.array(row[own][owner[order]]))],
+                        names=["size", "stem", "toxic", "clean", "docs"])
+
+    return (labelled.select(F.monotonically_increasing_id().alias("row"), "label", "text")
+            .mapInArrow(count, "size bigint, stem bigint, toxic bigint, clean bigint, docs array<bigint>").groupBy("size", "stem")
+            .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.sort_array(F.flatten(F.collect_list("docs"))).alias("docs"))
+            .where((F.size("docs") >= LEAST_DOCUMENTS) & (F.col("clean") <= MOST_CLEAN * F.col("toxic")))
+            .groupBy("docs").agg(F.min(F.struct((-F.col("size")).alias("shorter"), "stem")).alias("first"))
+            .select((-F.col("first.shorter")).alias("size"), "first.stem", "docs"))
+
+
+def _without(candidates: DataFrame, explained: np.ndarray) -> DataFrame:
+    """The candidates that are still of use once some documents are explained, with their other documents."""
+    def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            docs = batch.column(2)
+            values, sizes = docs.flatten().to_numpy(), docs.value_lengths().to_numpy()
+            left = ~np.isin(values, explained)
+            bounds = np.concatenate([[0], np.cumsum(left)])[np.concatenate([[0], np.cumsum(sizes)])].astype(np.int32)
+            docs = pa.ListArray.from_arrays(pa.array(bounds), pa.array(values[left]))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), docs], names=["size", "stem", "docs"])
+
+    return candidates.mapInArrow(drop, "size bigint, stem bigint, docs array<bigint>").where(F.size("docs") >= LEAST_DOCUMENTS)
+
+
+def learn_stems(labelled: DataFrame, at_once: int = STEMS_AT_ONCE) -> dict[int, np.ndarray]:
+    """The fewest stems that tell toxic documents (label 1) from clean ones (label 0), where no listed word does.
+
+    Candidates are stems that clean documents hardly use. They are picked one by
+    one, each time the stem found in most toxic documents that have none yet,
+    the longest on ties. So the other words of a much copied document aren't
+    taken for insults. The driver sees the ``at_once`` best candidates and picks
+    among them for as long as none of the others can be better.
+    """
+    checkpoint_dir(labelled.sparkSession)
+    candidates = _candidate_stems(labelled).checkpoint()
     kept: dict[int, list[int]] = {}
-    while len(stems) and len(uses):
-        gain = uses.sum(0)
-        best = int(np.lexsort((stems, -sizes, -gain))[0])
-        if gain[best] < LEAST_DOCUMENTS:
-            break
-        kept.setdefault(int(sizes[best]), []).append(stems[best])
-        uses = uses[uses[:, best] == 0]
-    return {size: np.sort(np.array(own, np.uint64)) for size, own in kept.items()}
+    explained = np.zeros(0, np.int64)
+    while True:
+        best = (_without(candidates, explained).withColumn("uses", F.size("docs"))
+                .orderBy(F.desc("uses"), F.desc("size"), "stem").limit(at_once).toPandas())
+        if best.empty:
+            return {size: np.sort(np.array(own, np.int64).view(np.uint64) ^ _TOP_BIT) for size, own in kept.items()}
+        sizes, stems = best["size"].to_numpy(np.int64), best["stem"].to_numpy(np.int64)
+        docs, column = np.unique(np.concatenate(best["docs"].to_list()), return_inverse=True)
+        uses = np.zeros((len(best), len(docs)), bool)
+        uses[np.repeat(np.arange(len(best)), best["uses"]), column] = True
+        # Candidates only lose documents, so the others stay behind what the last one here has now.
+        others = (int(best["uses"].iloc[-1]), int(sizes[-1]), -int(stems[-1])) if len(best) == at_once else (LEAST_DOCUMENTS,)
+        while True:
+            gain = uses.sum(1)
+            at = int(np.lexsort((stems, -sizes, -gain))[0])
+            if (int(gain[at]), int(sizes[at]), -int(stems[at])) < others:
+                break
+            kept.setdefault(int(sizes[at]), []).append(int(stems[at]))
+            explained = np.append(explained, docs[uses[at]])
+            docs, uses = docs[~uses[at]], uses[:, ~uses[at]]
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> ToxicityModel:

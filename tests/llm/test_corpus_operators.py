@@ -10,6 +10,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 
@@ -137,6 +138,19 @@ def test_models_take_odd_and_empty_tables(spark, docs, labelled):
         assert source_mixing.mix_documents(table).count() == near_duplicates.find_near_duplicates(table).count() == n
 
 
+def test_stems_are_learned_beside_a_much_copied_text(spark):
+    """All words are made up: one long toxic text is copied often, and a few short ones share an invented insult."""
+    rng = random.Random(9)
+    copied = " ".join("".join(rng.choices("bcdfghjklm", k=11)) for _ in range(320))
+    rows = [(1, copied)] * 5 + [(1, f"{sentence(rng, 8)} zorblax")] * 3 + [(0, sentence(rng, 40)) for _ in range(20)]
+    labelled = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, label int, text string")
+    found = [toxicity.learn_stems(labelled), *(toxicity.learn_stems(labelled, at_once) for at_once in (1, 2))]
+    for stems in found:
+        assert {k: v.tolist() for k, v in stems.items()} == {k: v.tolist() for k, v in found[0].items()}
+        weights = toxicity.text_weights(pa.array(["zorblax", copied, sentence(rng, 40)]), stems)
+        assert sum(map(len, stems.values())) == 2 and weights[0] > 0 and weights[1] > 0 and weights[2] == 0
+
+
 def test_grammar_weighs_context():
     table = toxicity.grammar()
 
