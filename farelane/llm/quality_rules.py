@@ -22,6 +22,7 @@ from farelane.llm.textarrays import Block, per_text, text_blocks
 
 BUCKET_BITS = 14
 MAX_TRUSTED = 20_000
+PRIOR_TRIGRAMS = 100_000
 MIN_SCORE = -0.25
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -66,9 +67,14 @@ def count_trigrams(docs: DataFrame, trusted_ids: DataFrame) -> tuple[np.ndarray,
 
 
 def log_ratios(corpus: np.ndarray, trusted: np.ndarray) -> np.ndarray:
-    """Log of trusted over corpus probability per bucket, one count added to each bucket."""
-    trusted, corpus = trusted + 1.0, corpus + 1.0
-    return np.log(trusted / trusted.sum()) - np.log(corpus / corpus.sum())
+    """Log of trusted over corpus probability per bucket.
+
+    ``PRIOR_TRIGRAMS`` trigrams spread like the corpus are added to the trusted
+    ones. So little trusted text says little, and none gives 0 everywhere.
+    """
+    share = (corpus + 1.0) / (corpus + 1.0).sum()
+    trusted = trusted + PRIOR_TRIGRAMS * share
+    return np.log(trusted / trusted.sum()) - np.log(share)
 
 
 def judge_texts(texts: pa.Array, ratios: np.ndarray, min_score: float = MIN_SCORE) -> dict[str, np.ndarray]:

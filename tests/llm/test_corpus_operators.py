@@ -127,6 +127,14 @@ def test_models_predict_held_out_rows(labelled):
     assert all(r.kept == bool(truth[r.doc_id].quality) for r in rules if not r.base_failed)
 
 
+@pytest.mark.parametrize("n_labels", [0, 1, 5])
+def test_quality_rules_keep_clean_texts_with_few_labels(labelled, n_labels):
+    docs, labels = labelled
+    few = labels.where("quality = 1").orderBy("doc_id").limit(n_labels)
+    found = quality_rules.judge_documents(docs.where("lang = 'en'"), quality_rules.fit_ratios(docs, few)).collect()
+    assert found and all(r.kept for r in found if not r.base_failed)
+
+
 def test_models_take_odd_and_empty_tables(spark, docs, labelled):
     _, labels = labelled
     for table in (docs, docs.limit(0)):
