@@ -16,12 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelane.llm.documents import keep_texts, labelled_sample, map_texts, read_table
+from farelane.llm.documents import keep_texts, map_texts, read_table
 from farelane.llm.text_statistics import basic_counts
 from farelane.llm.textarrays import Block, per_text, text_blocks
 
 BUCKET_BITS = 14
-MAX_TRUSTED = 20_000
 PRIOR_TRIGRAMS = 100_000
 MIN_SCORE = -0.25
 MIN_WORDS = 10
@@ -40,11 +39,10 @@ def trigram_buckets(block: Block) -> tuple[np.ndarray, np.ndarray]:
 def count_trigrams(docs: DataFrame, trusted_ids: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Trigram counts over all documents and over the trusted ones, in one pass.
 
-    ``trusted_ids`` must be small enough to broadcast. Tasks send one row per
-    bucket, so what reaches the driver has a fixed size.
+    Tasks send one row per bucket, so what reaches the driver has a fixed size.
     """
     marked = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(
-        F.broadcast(trusted_ids.select("doc_id", F.lit(True).alias("trusted"))), "doc_id", "left").select("text", "trusted")
+        trusted_ids.select("doc_id").distinct().withColumn("trusted", F.lit(True)), "doc_id", "left").select("text", "trusted")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((2, 1 << BUCKET_BITS), np.int64)
@@ -94,10 +92,9 @@ def judge_texts(texts: pa.Array, ratios: np.ndarray, min_score: float = MIN_SCOR
     return out
 
 
-def fit_ratios(docs: DataFrame, labels: DataFrame, max_trusted: int = MAX_TRUSTED) -> np.ndarray:
-    """Count all ``docs`` against at most ``max_trusted`` documents whose label calls them good."""
-    trusted = labelled_sample(labels.where("quality = 1"), "quality", max_trusted)
-    return log_ratios(*count_trigrams(docs, trusted))
+def fit_ratios(docs: DataFrame, labels: DataFrame) -> np.ndarray:
+    """Count all ``docs`` against all documents whose label calls them good."""
+    return log_ratios(*count_trigrams(docs, labels.where("quality = 1")))
 
 
 def judge_documents(docs: DataFrame, ratios: np.ndarray, min_score: float = MIN_SCORE) -> DataFrame:

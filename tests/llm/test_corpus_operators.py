@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
 from farelane.llm import (embedding_duplicates, language_id, near_duplicates, piece_codec, quality_classifier, quality_rules,
                           source_mixing, token_counts, toxicity, warc)
@@ -135,6 +136,14 @@ def test_quality_rules_keep_clean_texts_with_few_labels(labelled, n_labels):
     assert found and all(r.kept for r in found if not r.base_failed)
 
 
+def test_quality_rules_count_all_trusted_texts(spark, monkeypatch):
+    n = 20_500
+    docs = spark.range(n).select(F.col("id").alias("doc_id"), F.lit("abc").alias("text"))
+    labels = docs.select("doc_id", F.lit(1).alias("quality"))
+    monkeypatch.setattr(quality_rules, "log_ratios", lambda corpus, trusted: (corpus.sum(), trusted.sum()))
+    assert quality_rules.fit_ratios(docs, labels.union(labels.limit(10))) == (n, n)
+
+
 def test_models_take_odd_and_empty_tables(spark, docs, labelled):
     _, labels = labelled
     for table in (docs, docs.limit(0)):
