@@ -37,7 +37,7 @@ def labelled_sample(labels: DataFrame, label: str, max_rows: int) -> DataFrame:
             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
 
 
-def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def arrow_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches into parts of ``ROWS_AT_ONCE`` rows, so that what is derived from them stays small."""
     for batch in batches:
         for begin in range(0, batch.num_rows, ROWS_AT_ONCE):
@@ -56,7 +56,7 @@ def map_texts(docs: DataFrame, compute: Callable[[pa.Array], dict[str, np.ndarra
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in sent.schema.fields[: len(keep)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _parts(batches):
+        for batch in arrow_parts(batches):
             derived = compute(batch.column(at))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[: len(keep)], *(pa.array(v) if isinstance(v, np.ndarray) else v for v in derived.values())],
@@ -70,7 +70,7 @@ def keep_texts(docs: DataFrame, passes: Callable[[pa.Array], np.ndarray]) -> Dat
     at = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _parts(batches):
+        for batch in arrow_parts(batches):
             yield batch.filter(pa.array(passes(batch.column(at))))
 
     return docs.mapInArrow(run, docs.schema)
