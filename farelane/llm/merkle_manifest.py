@@ -123,12 +123,12 @@ def grow_trees(leaves: DataFrame, levels: int) -> tuple[list[DataFrame], DataFra
         _, root = _grow(nodes["digest"], size, levels)
         return pd.DataFrame([(tree, position >> levels, (size - 1 >> levels) + 1, root)], columns=["tree", "position", "size", "digest"])
 
-    layers, largest = [leaves], leaves.agg(F.max("size")).first()[0] or 0
+    layers, last_position = [leaves], (leaves.agg(F.max("size")).first()[0] or 1) - 1
     while True:
         nodes = layers[-1].select("tree", "position", "size", "digest")
         above = nodes.groupBy("tree", F.shiftright("position", levels)).applyInPandas(close, NODE_SCHEMA).checkpoint()
-        largest = largest - 1 >> levels
-        if largest <= 0:
+        last_position >>= levels
+        if not last_position:
             return layers, above.select("tree", "digest")
         layers.append(above)
 
