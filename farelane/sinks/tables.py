@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farelane.sinks.conf import session_conf
 
@@ -78,3 +79,41 @@ def replace_table(df: DataFrame, name: str, partition_by: list[str] | None = Non
     if replaces:
         spark.sql(f"DROP TABLE {former}")
     return spark.table(name)
+
+
+#: Tables that grow by whole files are partitioned by the file each row came from.
+FILE_COLUMN = "source_file"
+
+
+def create_empty_table(spark: SparkSession, name: str, columns: str) -> DataFrame:
+    """Replace ``name`` by an empty table that grows by whole files (``append_files``).
+
+    ``columns`` is a DDL list. The table ``<name>_files`` records which files
+    have been appended, with their row counts.
+    """
+    spark.sql(f"DROP TABLE IF EXISTS {name}_files")
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} ({columns}, {FILE_COLUMN} string) USING parquet PARTITIONED BY ({FILE_COLUMN})")
+    spark.sql(f"CREATE TABLE {name}_files ({FILE_COLUMN} string, rows bigint) USING parquet")
+    return spark.table(name)
+
+
+def append_files(rows: DataFrame, name: str) -> DataFrame:
+    """Append the rows of files that ``name`` does not hold yet; return the table.
+
+    ``rows`` names each row's file in ``source_file``. A file counts as appended
+    once it is recorded in ``<name>_files``, after its rows are written. A try
+    that stopped before that leaves rows behind that the next one replaces, so
+    no file is ever held twice. Files without rows are not recorded.
+    """
+    spark = rows.sparkSession
+    # The list of files is read before the write, so that later reads of it cannot change what is being written.
+    done = [r[0] for r in spark.table(f"{name}_files").select(FILE_COLUMN).collect()]
+    new = rows.where(~F.col(FILE_COLUMN).isin(done)) if done else rows
+    with session_conf(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        balanced_for_partitioned_write(new.select(spark.table(name).columns), [FILE_COLUMN]).write.insertInto(name, overwrite=True)
+    spark.catalog.refreshTable(name)
+    # Only files of this call are recorded: rows of an earlier, unfinished try may still lack some of their file.
+    written = new.select(FILE_COLUMN).distinct().join(spark.table(name), FILE_COLUMN).groupBy(FILE_COLUMN).agg(F.count("*").alias("rows"))
+    written.write.insertInto(f"{name}_files")
+    return spark.table(name)

@@ -23,10 +23,15 @@ from __future__ import annotations
 
 import csv
 import io
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelane.session import ship_package
+from farelane.sources.files import open_filesystem
+
 # Patterns a non-empty field must match to be read as its column's type.
 BIGINT_PATTERN = r"^[+-]?[0-9]+$"
 DOUBLE_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -95,25 +100,48 @@ def typed_value(value: Column, type_name: str) -> Column:
 # Files to records
 # ---------------------------------------------------------------------------
 
-def scan_csv_records(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+def scan_csv_records(spark: SparkSession, paths: list[str] | str, skip_header: bool = False) -> DataFrame:
     """Read CSV files (plain or gzip) as records ``(file_name, record_id, record_text)``.
 
-    Spark's multi-line CSV reader finds the records. It is given a single
-    column, so every record with more fields counts as malformed and comes back
-    with its exact text: quoted line breaks keep their form, and a stray quote
-    stays in its field. ``record_id`` increases in file order and is unique;
-    blank records are left out. A file is read by one task.
+    Spark's multi-line CSV reader finds the records. Its two columns hold
+    timestamps in a form that no file uses, so every record counts as malformed
+    and comes back with its exact text: quotes and quoted line breaks keep their
+    form. Only two empty fields pass; their text is a comma. ``record_id``
+    increases in file order and is unique; blank records are left out, and so is
+    the first record of every file with ``skip_header``. A file is read by one task.
     """
     path_list = [paths] if isinstance(paths, str) else list(paths)
-    records = (spark.read.schema("first_field string, whole_record string")
-               .option("columnNameOfCorruptRecord", "whole_record").option("mode", "PERMISSIVE")
-               .option("multiLine", True).option("escape", '"').option("nullValue", "\u0001").option("maxCharsPerColumn", -1)
-               .csv(path_list))
-    text = F.regexp_replace(F.coalesce("whole_record", "first_field", F.lit("")), r"(\r\n|\n|\r)\z", "")
+    records = (spark.read.schema("a timestamp_ntz, b timestamp_ntz, whole_record string")
+               .option("timestampNTZFormat", "'\u0001'yyyy").option("columnNameOfCorruptRecord", "whole_record").option("mode", "PERMISSIVE")
+               .option("header", skip_header).option("multiLine", True).option("escape", '"').option("nullValue", "\u0001")
+               .option("maxCharsPerColumn", -1).csv(path_list))
+    fields = F.concat_ws(",", *(F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("a", "b")))
+    text = F.regexp_replace(F.coalesce("whole_record", fields), r"(\r\n|\n|\r)\z", "")
     return records.select(F.col("_metadata.file_name").alias("file_name"), F.monotonically_increasing_id().alias("record_id"),
                           text.alias("record_text"))
 
 
+def _first_records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for files in batches:
+        names = []
+        for path in files["path"]:
+            system, inner = open_filesystem(path)
+            with system.open_input_stream(inner, compression="gzip" if inner.endswith(".gz") else None) as stream:
+                records = csv.reader(io.TextIOWrapper(stream, encoding="utf-8", newline=""))
+                names.append(next((r for r in records if r), []))
+        yield pd.DataFrame({"path": files["path"], "names": names})
+
+
+def files_by_header(spark: SparkSession, paths: list[str]) -> dict[tuple[str, ...], list[str]]:
+    """The files of each set of column names. Tasks read the first record of every file and nothing more."""
+    ship_package(spark)
+    files = spark.createDataFrame([(p,) for p in paths], "path string").repartition(min(len(paths), spark.sparkContext.defaultParallelism))
+    found: dict[tuple[str, ...], list[str]] = {}
+    for row in sorted(files.mapInPandas(_first_records, "path string, names array<string>").collect()):
+        found.setdefault(tuple(row["names"]), []).append(row["path"])
+    return {names: own for names, own in found.items() if names}
+
+
 # ---------------------------------------------------------------------------
 # Headers
 # ---------------------------------------------------------------------------
@@ -135,8 +163,6 @@ def collect_headers(records: DataFrame) -> tuple[DataFrame, list[str]]:
     years of monthly files. Fetching them once fixes the exact size of the
     table that is broadcast and the list of schema variants to parse.
     """
-    import pandas as pd
-
     rows = file_headers(records).collect()
     local = pd.DataFrame([tuple(r) for r in rows], columns=["file_name", "header_id", "header"])
     headers = records.sparkSession.createDataFrame(local, HEADER_SCHEMA)
@@ -153,9 +179,11 @@ def data_records(records: DataFrame, headers: DataFrame) -> DataFrame:
 # Classification
 # ---------------------------------------------------------------------------
 
-def parse_fields(records: DataFrame, names: list[str]) -> DataFrame:
+def parse_fields(records: DataFrame, names: list[str], null_markers: tuple[str, ...] = ()) -> DataFrame:
     """Parse ``record_text`` into one text column per header name, plus ``_fields``.
 
+    A field whose whole text is empty or a null marker, quoted or not, is null.
+
     The parse and the field count come out of a one-element ``explode``:
     filters on values derived from them cannot be pushed below a generator,
     so each record is parsed exactly once however often later rules refer
@@ -165,48 +193,37 @@ def parse_fields(records: DataFrame, names: list[str]) -> DataFrame:
     parse = F.struct(F.from_csv(F.col("record_text"), schema, CSV_PARSE_OPTIONS).alias("p"),
                      field_count(F.col("record_text")).alias("n"))
     exploded = records.select("*", F.explode(F.array(parse)).alias("_parse"))
-    cols = [F.nullif(F.col("_parse.p")[f"c{i}"], F.lit("")).alias(f"_v{i}") for i in range(len(names))]
+    value = lambda i: F.col("_parse.p")[f"c{i}"]
+    cols = [F.when(~value(i).isin("", *null_markers), value(i)).alias(f"_v{i}") for i in range(len(names))]
     return exploded.select(*[F.col(f"`{c}`") for c in records.columns],
                            F.col("_parse.n").alias("_fields"), *cols)
 
 
-def text_table(records: DataFrame) -> DataFrame:
-    """The data records as a table of text columns named by each file's header.
+def read_csv_text(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+    """CSV files with a header as a table of text columns.
 
     An unquoted empty field is null; a quoted empty field stays an empty
     string, so text written by a CSV writer reads back unchanged. Files with
     different headers are combined by column name.
     """
-    headers, variants = collect_headers(records)
-    data = data_records(records, headers)
-    parts = []
-    for header in variants:
-        names = header_names(header)
+    out = None
+    for names, own in files_by_header(spark, [paths] if isinstance(paths, str) else list(paths)).items():
         schema = ", ".join(f"`c{i}` string" for i in range(len(names)))
-        parsed = data.where(F.col("header") == header).select(F.explode(F.array(
-            F.from_csv(F.col("record_text"), schema, CSV_PARSE_OPTIONS))).alias("_p"))
-        parts.append(parsed.select(*[F.col("_p")[f"c{i}"].alias(n) for i, n in enumerate(names)]))
-    if not parts:
-        return records.sparkSession.createDataFrame([], "value string")
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part, allowMissingColumns=True)
-    return out
-
-
-def read_csv_text(spark: SparkSession, paths: list[str] | str) -> DataFrame:
-    """CSV files with a header as a table of text columns (see ``text_table``)."""
-    return text_table(scan_csv_records(spark, paths))
+        records = scan_csv_records(spark, own, skip_header=True).where(~is_blank(F.col("record_text")))
+        parsed = records.select(F.explode(F.array(F.from_csv("record_text", schema, CSV_PARSE_OPTIONS))).alias("_p"))
+        part = parsed.select(*[F.col("_p")[f"c{i}"].alias(n) for i, n in enumerate(names)])
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+    return spark.createDataFrame([], "value string") if out is None else out
 
 
-def classify_variant(records: DataFrame, names: list[str], type_of=trip_column_type) -> DataFrame:
+def classify_variant(records: DataFrame, names: list[str], type_of=trip_column_type, null_markers: tuple[str, ...] = ()) -> DataFrame:
     """Classify records sharing one header: accepted with typed values, or rejected with a reason.
 
     Output columns: file_name, record_id, accepted, reason, column_name, then
     one typed column per header name (null on rejected records).
     """
     types = [type_of(n) for n in names]
-    parsed = parse_fields(records, names)
+    parsed = parse_fields(records, names, null_markers)
     too_many = F.col("_fields") > F.lit(len(names))
     # Flat form of "first column, left to right, whose value does not fit":
     # one flag per column and array_position, not a chain of nested CASEs.

@@ -21,3 +21,10 @@ def file_listing(spark, pattern: str):
     from pyspark.sql import functions as F
     return (spark.read.format("binaryFile").load(pattern)
             .select("path", F.element_at(F.split("path", "/"), -1).alias("file_name"), "length"))
+
+
+def remove_folder(path: str) -> None:
+    """Delete a folder that the caller has written in this run; nothing happens if it was never made."""
+    filesystem, inner = open_filesystem(path)
+    if filesystem.get_file_info(inner).type.name != "NotFound":
+        filesystem.delete_dir(inner)

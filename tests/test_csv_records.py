@@ -111,7 +111,7 @@ def test_scan_round_trip_matches_records(spark, scratch, with_plain_file):
 
 def test_scan_keeps_every_record_and_its_text(spark, scratch):
     # Made-up records: a stray quote, quoted line breaks of each kind, doubled quotes and a blank record.
-    records = ["id,text,n", '1,5" x,1', "2,plain,2", '3,"one\r\ntwo",3', '4,"one\rtwo\nthree ""x""",4', "", "5,short", '6,a"b"c,6,7,8', "7"]
+    records = ["id,text,n", '1,5" x,1', "2,plain,2", '3,"one\r\ntwo",3', '4,"one\rtwo\nthree ""x""",4', "", "5,short", '6,a"b"c,6,7,8', "7", '"c, d"', ",", '"",""', ",x", "8,"]
     path = os.path.join(scratch, "records.csv")
     with open(path, "w", newline="") as fh:
         fh.write("\n".join(records))

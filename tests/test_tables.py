@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from farelane.functions.columns import bytes_to_mib
 from farelane.plans.csv_loads import months_not_done
+from farelane.sinks import tables
 from farelane.sinks.tables import replace_table
 
 
@@ -31,3 +32,24 @@ def test_only_runs_of_the_first_day_complete_a_month(spark):
                                  "taxi_type string, state string, logical_date date")
     missing = months_not_done(spark, runs, None, ["yellow"], "2020-01", "2020-02")
     assert [r.source_month for r in missing.collect()] == ["2020-01"]
+
+
+def test_repeated_and_interrupted_appends_add_each_file_once(spark, scratch, monkeypatch):
+    database = f"appends_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{scratch}/warehouse'")
+    name = f"{database}.trips"
+    tables.create_empty_table(spark, name, "id bigint")
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b")], "id bigint, source_file string")
+    held = lambda: sorted(map(tuple, spark.table(name).collect()))
+    assert tables.append_files(rows.where("source_file = 'a'"), name).count() == 2
+
+    # The next append stops after its rows are written and before its file is recorded.
+    monkeypatch.setattr(spark.catalog.__class__, "refreshTable", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt()))
+    with pytest.raises(KeyboardInterrupt):
+        tables.append_files(rows, name)
+    monkeypatch.undo()
+    for _ in range(2):
+        tables.append_files(rows, name)
+        assert held() == [(1, "a"), (1, "a"), (2, "b")]
+    assert sorted(map(tuple, spark.table(f"{name}_files").collect())) == [("a", 2), ("b", 1)]
+    assert tables.create_empty_table(spark, name, "id bigint").count() == 0
