@@ -8,8 +8,10 @@ and memory stays bounded by the chunk size whatever the file size.
 
 from __future__ import annotations
 
+import time
 import uuid
 import zlib
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from farelane.functions.columns import bytes_to_mib
 from farelane.session import ship_package
 from farelane.sinks.tables import write_parquet
-from farelane.sources.files import file_listing, open_filesystem
+from farelane.sources.files import file_listing, file_size, open_filesystem
 
 CHUNK_BYTES = 8 * 1024 * 1024
 MAX_ATTEMPTS = 3
@@ -90,51 +92,55 @@ def _copy_once(source: str, target: str) -> int:
     return dst_fs.get_file_info(dst).size
 
 
-def _land(max_attempts: int):
-    def run(batches):
-        for pdf in batches:
-            rows = []
-            for source, target in zip(pdf["source_path"], pdf["target_path"]):
-                size, attempts, status, error = None, 0, "missing", None
-                src_fs, src = open_filesystem(source)
-                if src_fs.get_file_info(src).type.name == "NotFound":
-                    error = "source file not found"
-                else:
-                    while attempts < max_attempts and status != "landed":
-                        attempts += 1
-                        try:
-                            size, status, error = _copy_once(source, target), "landed", None
-                        except OSError as exc:
-                            error = str(exc)
-                rows.append((size, attempts, status, error))
-            out = pd.DataFrame(rows, columns=["byte_count", "attempts", "status", "error"])
-            yield pd.concat([pdf.reset_index(drop=True), out], axis=1)
-    return run
-
-
-def land_files(spark: SparkSession, manifest: DataFrame, source_root: str, raw_root: str,
-               status_path: str, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
-    """Copy each manifest file from ``source_root`` to ``raw_root/object_path``, byte for byte.
-
-    ``manifest`` has ``file_name`` and ``object_path``. Each file gets at
-    most ``max_attempts`` copy attempts; a copy lands under a temporary name
-    and is renamed into place, so a failed or repeated attempt never leaves
-    a partial file under the final name. The status table (one row per
-    file: bytes landed, attempts, landed or missing) is persisted to
-    ``status_path`` and returned.
+def _try_once(batches):
+    for pdf in batches:
+        rows = []
+        for source, target in zip(pdf["source_url"], pdf["target_path"]):
+            try:
+                size, error = _copy_once(source, target), None
+                wanted = file_size(source)
+                if size != wanted:
+                    size, error = None, f"{size} of {wanted} bytes arrived"
+            except OSError as exc:
+                size, error = None, str(exc)
+            rows.append((size, "missing" if error else "landed", error))
+        yield pdf.reset_index(drop=True).assign(**dict(zip(("byte_count", "status", "error"), map(list, zip(*rows)), strict=True)))
+
+
+def wait_five_seconds(attempt: int) -> None:
+    time.sleep(5)
+
+
+def land_files(spark: SparkSession, manifest: DataFrame, raw_root: str, status_path: str, max_attempts: int = MAX_ATTEMPTS,
+               before_retry: Callable[[int], None] = wait_five_seconds) -> DataFrame:
+    """Copy each manifest file from its own ``source_url`` to ``raw_root/object_path``, byte for byte.
+
+    ``manifest`` has ``file_name``, ``source_url`` and ``object_path``. All files
+    are tried at once; only those that failed are tried again, after
+    ``before_retry`` has been called with the number of the next attempt. A copy
+    lands under a temporary name and is renamed into place, so a failed or
+    repeated attempt never leaves a partial file under the final name, and its
+    size at the destination is checked against the source. Every attempt's
+    outcome is stored in ``status_path``, which drives the next one. Returns one
+    row per file: file_name, object_path, byte_count, attempts, status (landed
+    or missing) and the last error.
     """
     ship_package(spark)
-    root, raw = source_root.rstrip("/"), raw_root.rstrip("/")
-    work = (manifest.select("file_name", "object_path").distinct()
-            .withColumn("source_path", F.concat(F.lit(root + "/"), F.col("file_name")))
-            .withColumn("target_path", F.concat(F.lit(raw + "/"), F.col("object_path"))))
-    schema = ("file_name string, object_path string, source_path string, target_path string, "
-              "byte_count long, attempts int, status string, error string")
-    # An explicit task count keeps adaptive execution from folding the few
-    # manifest rows into a single copying task.
+    target = F.concat(F.lit(raw_root.rstrip("/") + "/"), F.col("object_path"))
+    files = manifest.select("file_name", "source_url", "object_path", target.alias("target_path")).distinct()
+    schema = "file_name string, source_url string, object_path string, target_path string, byte_count long, status string, error string"
+    # An explicit task count keeps adaptive execution from folding the few rows into a single copying task.
     tasks = spark.sparkContext.defaultParallelism
-    status = work.repartition(tasks, F.col("file_name")).mapInPandas(_land(max_attempts), schema)
-    return write_parquet(status, status_path)
+    for attempt in range(1, max_attempts + 1):
+        tried = files.repartition(tasks, "file_name").mapInPandas(_try_once, schema)
+        outcome = write_parquet(tried, f"{status_path.rstrip('/')}/attempts={attempt}")
+        files = outcome.where("status = 'missing'").select("file_name", "source_url", "object_path", "target_path")
+        if attempt == max_attempts or files.isEmpty():
+            break
+        before_retry(attempt + 1)
+    last = F.max_by(F.struct("byte_count", F.col("attempts").cast("bigint").alias("attempts"), "status", "error"), "attempts").alias("last")
+    return (spark.read.option("basePath", status_path).parquet(f"{status_path.rstrip('/')}/attempts=*")
+            .groupBy("file_name", "object_path").agg(last).select("file_name", "object_path", "last.*"))
 
 
 def audit_landed_files(spark: SparkSession, manifest: DataFrame, raw_root: str) -> DataFrame:

@@ -23,6 +23,15 @@ def file_listing(spark, pattern: str):
             .select("path", F.element_at(F.split("path", "/"), -1).alias("file_name"), "length"))
 
 
+def file_size(path: str) -> int:
+    """Bytes of a file; a missing file raises ``FileNotFoundError``."""
+    filesystem, inner = open_filesystem(path)
+    info = filesystem.get_file_info(inner)
+    if info.type.name == "NotFound":
+        raise FileNotFoundError(path)
+    return info.size
+
+
 def remove_folder(path: str) -> None:
     """Delete a folder that the caller has written in this run; nothing happens if it was never made."""
     filesystem, inner = open_filesystem(path)

@@ -29,11 +29,11 @@ def test_land_files_copies_bytes_and_reports_missing(spark, scratch):
         with open(os.path.join(source, name), "wb") as fh:
             fh.write(data)
     manifest = spark.createDataFrame(
-        [(n, f"raw/{n.split('_')[0]}/2021/{n}") for n in [*payloads, "yellow_tripdata_2021-02.csv.gz"]],
-        "file_name string, object_path string")
+        [(n, f"{source}/{n}", f"raw/{n.split('_')[0]}/2021/{n}") for n in [*payloads, "yellow_tripdata_2021-02.csv.gz"]],
+        "file_name string, source_url string, object_path string")
     raw = os.path.join(scratch, "raw-root")
     for run in range(2):
-        status = landing.land_files(spark, manifest, source, raw, os.path.join(scratch, f"status{run}"))
+        status = landing.land_files(spark, manifest, raw, os.path.join(scratch, f"status{run}"), before_retry=lambda attempt: None)
         rows = {r["file_name"]: r for r in status.collect()}
         assert rows["yellow_tripdata_2021-02.csv.gz"]["status"] == "missing"
         assert rows["yellow_tripdata_2021-02.csv.gz"]["byte_count"] is None
@@ -45,3 +45,26 @@ def test_land_files_copies_bytes_and_reports_missing(spark, scratch):
     assert leftovers == []
     audit = landing.audit_landed_files(spark, manifest, raw)
     assert [r["file_name"] for r in audit.collect()] == ["yellow_tripdata_2021-02.csv.gz"]
+
+
+def test_only_failed_files_are_tried_again(spark, scratch):
+    # Made-up sources: one is there at once, one turns up before the third try, one never does.
+    sources = {name: os.path.join(scratch, f"site-{name}", "trips.bin") for name in ("early", "late", "never")}
+    for name in ("early", "late"):
+        os.makedirs(os.path.dirname(sources[name]))
+    with open(sources["early"], "wb") as fh:
+        fh.write(b"first edition")
+    retries = []
+
+    def before_retry(attempt):
+        retries.append(attempt)
+        os.rename(sources["early"], f"{sources['early']}-{attempt}") if attempt == 2 else None
+        if attempt == 3:
+            with open(sources["late"], "wb") as fh:
+                fh.write(b"late")
+
+    manifest = spark.createDataFrame([(n, url, f"raw/{n}") for n, url in sources.items()], "file_name string, source_url string, object_path string")
+    status = landing.land_files(spark, manifest, f"{scratch}/root", f"{scratch}/status", before_retry=before_retry)
+    assert {r.file_name: (r.attempts, r.status, r.byte_count) for r in status.collect()} == {
+        "early": (1, "landed", 13), "late": (3, "landed", 4), "never": (3, "missing", None)}
+    assert retries == [2, 3]
