@@ -10,19 +10,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-WHOLE_NUMBER = r"^[+-]?[0-9]+(\.0*)?$"
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+EXACT = "decimal(38,18)"
 
 
 def coerce_nullable_int(col: Column | str) -> Column:
     """Text to a nullable whole number.
 
-    After trimming blanks, digits with an optional sign and an optional zero
-    fraction (``12``, ``12.0``) become that number; anything else is null.
+    After trimming blanks, a number with a whole value becomes that number,
+    however it is written (``12``, ``12.0``, ``1e2``). Other text is null. A
+    number that is not whole, or does not fit 64 bits, fails the query: it is an
+    id that would otherwise be lost or changed.
     """
-    c = F.col(col) if isinstance(col, str) else col
-    text = F.trim(c.cast("string"))
-    whole = F.regexp_extract(text, r"^([+-]?[0-9]+)(\.0*)?$", 1)
-    return F.when(text.rlike(WHOLE_NUMBER), whole.try_cast("bigint"))
+    text = F.trim((F.col(col) if isinstance(col, str) else col).cast("string"))
+    exact = text.try_cast(EXACT)
+    whole = exact.try_cast("bigint")
+    # A value too small for the exact form reads as zero, though its digits are not.
+    lost = (exact == 0) & text.rlike(r"^[^eE]*[1-9]")
+    fits = F.coalesce((whole.cast(EXACT) == exact) & ~lost, F.lit(False))
+    refused = F.raise_error(F.concat(F.lit("not a whole 64-bit number: "), text)).cast("bigint")
+    return F.when(text.rlike(NUMBER), F.when(fits, whole).otherwise(refused))
 
 
 def normalize_datetimes(df: DataFrame, formats: list[str] | None = None) -> DataFrame:

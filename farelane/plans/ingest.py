@@ -4,8 +4,8 @@ The reader is chosen by the file's suffix (``.parquet`` or ``.csv.gz``,
 case-sensitive); anything else is refused before any table is touched.
 CSV text is read as strings and typed afterwards: columns whose name
 contains ``datetime`` are parsed as zone-less timestamps, bad values
-becoming null; the other columns get the narrowest type all their values
-fit, found with one aggregate pass.
+becoming null; the other columns get the type declared for trip files or the
+narrowest type all their values fit, found with one aggregate pass.
 """
 
 from __future__ import annotations
@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 
 from farelane.functions.coerce import coerce_nullable_int, normalize_datetimes
 from farelane.sinks.tables import replace_table
-from farelane.sources.csv_records import BIGINT_PATTERN, DOUBLE_PATTERN, read_csv_text
+from farelane.sources.csv_records import BIGINT_COLUMNS, BIGINT_PATTERN, DOUBLE_COLUMNS, DOUBLE_PATTERN, read_csv_text
+
+DECLARED_TYPES = {c: "double" for c in DOUBLE_COLUMNS} | {c: "bigint" for c in (*BIGINT_COLUMNS, "passenger_count")} | {"store_and_fwd_flag": "string"}
+
 
 class UnsupportedFileType(ValueError):
     """The file's suffix names no supported reader."""
@@ -30,7 +33,12 @@ class IngestResult:
 
 
 def infer_column_types(df: DataFrame, skip: set[str]) -> dict[str, str]:
-    """Narrowest of bigint, double, string each text column fits; a column with no values is double."""
+    """The type each text column is loaded as.
+
+    Columns of the trip files have the types declared for them, whatever a
+    month happens to hold, as long as all values fit. Other columns get the
+    narrowest of bigint, double and string; one with no values is double.
+    """
     names = [c for c in df.columns if c not in skip]
     aggs = []
     for i, name in enumerate(names):
@@ -43,14 +51,9 @@ def infer_column_types(df: DataFrame, skip: set[str]) -> dict[str, str]:
     row = df.agg(*aggs).first()
     types = {}
     for i, name in enumerate(names):
-        if row[f"n{i}"] == 0:
-            types[name] = "double"
-        elif row[f"b{i}"]:
-            types[name] = "bigint"
-        elif row[f"d{i}"]:
-            types[name] = "double"
-        else:
-            types[name] = "string"
+        fitting = [t for t, fits in (("bigint", row[f"b{i}"]), ("double", row[f"d{i}"]), ("string", True)) if fits is not False]
+        declared = DECLARED_TYPES.get(name)
+        types[name] = declared if declared in fitting else "double" if row[f"n{i}"] == 0 else fitting[0]
     return types
 
 

@@ -26,7 +26,7 @@ import io
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.session import ship_package
@@ -146,33 +146,13 @@ def files_by_header(spark: SparkSession, paths: list[str]) -> dict[tuple[str, ..
 # Headers
 # ---------------------------------------------------------------------------
 
-HEADER_SCHEMA = "file_name string, header_id long, header string"
+def file_headers(records: DataFrame) -> list[Row]:
+    """One row per file: file_name, header_id (the smallest id) and header, that record's text.
 
-
-def file_headers(records: DataFrame) -> DataFrame:
-    """One row per file: its header record text and id (the smallest id)."""
-    return records.groupBy("file_name").agg(
-        F.min("record_id").alias("header_id"),
-        F.min_by("record_text", "record_id").alias("header"))
-
-
-def collect_headers(records: DataFrame) -> tuple[DataFrame, list[str]]:
-    """The header table (one small row per file, computed once) and its distinct header texts.
-
-    Headers are metadata: one row per file, a few thousand at most for
-    years of monthly files. Fetching them once fixes the exact size of the
-    table that is broadcast and the list of schema variants to parse.
+    Headers are metadata, a few thousand rows at most for years of monthly files.
     """
-    rows = file_headers(records).collect()
-    local = pd.DataFrame([tuple(r) for r in rows], columns=["file_name", "header_id", "header"])
-    headers = records.sparkSession.createDataFrame(local, HEADER_SCHEMA)
-    return headers, sorted({r["header"] for r in rows if r["header"] is not None})
-
-
-def data_records(records: DataFrame, headers: DataFrame) -> DataFrame:
-    """Non-blank records after each file's header, tagged with the header text."""
-    tagged = records.join(headers, "file_name")
-    return tagged.where((F.col("record_id") > F.col("header_id")) & ~is_blank(F.col("record_text")))
+    return (records.groupBy("file_name").agg(F.min("record_id").alias("header_id"), F.min_by("record_text", "record_id").alias("header"))
+            .where("header IS NOT NULL").collect())
 
 
 # ---------------------------------------------------------------------------
@@ -244,99 +224,84 @@ def classify_variant(records: DataFrame, names: list[str], type_of=trip_column_t
     return judged.select("file_name", "record_id", accepted.alias("accepted"), "reason", "column_name", *typed)
 
 
-def classify_records(records: DataFrame, type_of=trip_column_type,
-                     headers: tuple[DataFrame, list[str]] | None = None) -> list[tuple[list[str], DataFrame]]:
-    """Classify every data record of every file, one result per header variant.
+def judged_records(records: DataFrame, headers: list[Row], type_of=trip_column_type) -> DataFrame:
+    """Every data record with its verdict, in one scan whatever number of headers the files have.
 
-    ``headers`` is the result of ``collect_headers`` when the caller already has it.
+    Columns: file_name, record_id, names (of its file's columns), _fields (how
+    many it has), one text column ``_v0``, ``_v1`` ... per position, reason and
+    column_name (null if accepted). What a value must read as is looked up by
+    its position in the header.
     """
-    headers, variants = headers or collect_headers(records)
-    data = data_records(records, headers)
-    out = []
-    for header in variants:
-        names = header_names(header)
-        out.append((names, classify_variant(data.where(F.col("header") == header), names, type_of)))
-    return out
+    layout = [(r["file_name"], r["header_id"], names, [type_of(n) for n in names]) for r in headers if (names := header_names(r["header"]))]
+    width = max((len(names) for _, _, names, _ in layout), default=1)
+    known = records.sparkSession.createDataFrame(layout, "file_name string, header_id long, names array<string>, types array<string>")
+    data = records.join(known, "file_name").where((F.col("record_id") > F.col("header_id")) & ~is_blank(F.col("record_text")))
+    parsed = parse_fields(data, [str(i) for i in range(width)])
+    misfits = []
+    for i in range(width):
+        value, wanted = F.col(f"_v{i}"), F.get("types", F.lit(i))
+        fits = F.lit(True)
+        for type_name in ("bigint", "double", "timestamp_ntz"):
+            fits = F.when(wanted == type_name, value_fits(value, type_name)).otherwise(fits)
+        misfits.append(value.isNotNull() & ~fits)
+    first = F.array_position(F.array(*misfits), True).cast("int")
+    too_many = F.col("_fields") > F.size("names")
+    # The verdict comes out of a one-element generator, so a later filter reads it instead of running every check again.
+    verdict = F.struct(F.when(too_many, "too_many_fields").when(first > 0, "bad_value").alias("reason"),
+                       F.when(~too_many & (first > 0), F.get("names", first - 1)).alias("column_name"))
+    return (parsed.select("file_name", "record_id", "names", "_fields", *[f"_v{i}" for i in range(width)], F.explode(F.array(verdict)).alias("_verdict"))
+            .select("*", "_verdict.*").drop("_verdict"))
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """Every rejected record with its reason and, for bad values, the first failing column."""
-    parts = [c.where(~F.col("accepted")).select("file_name", "record_id", "reason", "column_name")
-             for _, c in classify_records(records)]
-    return _union(parts, "file_name string, record_id bigint, reason string, column_name string", records)
+    judged = judged_records(records, file_headers(records))
+    return judged.where("reason IS NOT NULL").select("file_name", "record_id", "reason", "column_name")
 
 
 def file_profile(records: DataFrame, budget: int = 1000) -> DataFrame:
     """Per file: data records, accepted, rejected, whether rejects exceed ``budget``, first rejected id."""
-    headers = collect_headers(records)
-    parts = [c.groupBy("file_name").agg(
-        F.count("*").alias("records"), F.count_if("accepted").alias("accepted"),
-        F.count_if(~F.col("accepted")).alias("rejected"),
-        F.min(F.when(~F.col("accepted"), F.col("record_id"))).alias("first_rejected_id"))
-        for _, c in classify_records(records, headers=headers)]
-    schema = "file_name string, records bigint, accepted bigint, rejected bigint, first_rejected_id bigint"
+    headers = file_headers(records)
+    bad = F.col("reason").isNotNull()
+    per_file = judged_records(records, headers).groupBy("file_name").agg(
+        F.count("*").alias("records"), F.count_if(~bad).alias("accepted"), F.count_if(bad).alias("rejected"),
+        F.min(F.when(bad, F.col("record_id"))).alias("first_rejected_id"))
     # Files holding only a header have no data records; they still get a row.
-    per_file = _union(parts, schema, records)
-    files = headers[0].select("file_name")
-    out = files.join(per_file, "file_name", "left")
-    zero = F.lit(0).cast("bigint")
-    return out.select("file_name", F.coalesce("records", zero).alias("records"),
-                      F.coalesce("accepted", zero).alias("accepted"),
-                      F.coalesce("rejected", zero).alias("rejected"),
-                      (F.coalesce("rejected", zero) > F.lit(budget)).alias("over_budget"),
-                      "first_rejected_id")
+    number = lambda name: F.coalesce(name, F.lit(0).cast("bigint"))
+    files = records.sparkSession.createDataFrame([(r["file_name"],) for r in headers], "file_name string")
+    return files.join(per_file, "file_name", "left").select(
+        "file_name", *(number(c).alias(c) for c in ("records", "accepted", "rejected")), (number("rejected") > budget).alias("over_budget"),
+        "first_rejected_id")
+
+
+#: What a value may read as. A missing value leaves everything open, and ``NO_VALUE`` tells that there was none at all.
+AS_BIGINT, AS_DOUBLE, AS_TIMESTAMP, NO_VALUE = 1, 2, 4, 8
 
 
 def detect_schema(records: DataFrame) -> DataFrame:
     """Per file and column: the first of bigint, double, timestamp_ntz, string every value fits.
 
     Values considered are the non-empty fields of data records with no more
-    fields than the header. One aggregate per header variant computes every
-    column's verdict; the small result is then unpivoted.
+    fields than the header. Each gives a mask of the types it reads as, and
+    ``bit_and`` leaves those that all values of a file and position share.
     """
-    headers, variants = collect_headers(records)
-    data = data_records(records, headers)
-    parts = []
-    for header in variants:
-        names = header_names(header)
-        parsed = parse_fields(data.where(F.col("header") == header), names)
-        fits = parsed.where(F.col("_fields") <= F.lit(len(names)))
-        # Each value gets the code of the narrowest type it reads as: 0 bigint,
-        # 1 double, 2 timestamp, 3 text. A column is bigint when its largest
-        # code is 0, double when it is 1, a timestamp when every code is 2.
-        # The codes are computed once per record in a projection, then only
-        # their minimum and maximum are aggregated.
-        codes = []
-        for i in range(len(names)):
-            v = F.col(f"_v{i}")
-            codes.append((F.when(v.isNull(), F.lit(None)).when(value_fits(v, "bigint"), F.lit(0))
-                          .when(value_fits(v, "double"), F.lit(1)).when(value_fits(v, "timestamp_ntz"), F.lit(2))
-                          .otherwise(F.lit(3))).alias(f"_c{i}"))
-        aggs = []
-        for i in range(len(names)):
-            aggs += [F.min(f"_c{i}").alias(f"lo{i}"), F.max(f"_c{i}").alias(f"hi{i}")]
-        verdicts = fits.select("file_name", *codes).groupBy("file_name").agg(*aggs)
-        # Files whose data records all have too many fields still list their columns.
-        verdicts = (headers.where(F.col("header") == header).select("file_name")
-                    .join(verdicts, "file_name", "left"))
-        cols = []
-        for i, name in enumerate(names):
-            lo, hi = F.col(f"lo{i}"), F.col(f"hi{i}")
-            detected = (F.when(hi.isNull(), F.lit("string"))
-                        .when(hi == 0, F.lit("bigint"))
-                        .when(hi == 1, F.lit("double"))
-                        .when((lo == 2) & (hi == 2), F.lit("timestamp_ntz"))
-                        .otherwise(F.lit("string")))
-            cols.append(F.struct(F.lit(name).alias("column_name"), F.lit(i + 1).alias("position"),
-                                 detected.alias("detected_type")))
-        parts.append(verdicts.select("file_name", F.inline(F.array(*cols))))
-    return _union(parts, "file_name string, column_name string, position int, detected_type string", records)
-
-
-def _union(parts: list[DataFrame], schema: str, like: DataFrame) -> DataFrame:
-    if not parts:
-        return like.sparkSession.createDataFrame([], schema)
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    headers = file_headers(records)
+    judged = judged_records(records, headers)
+    positions = [c for c in judged.columns if c.startswith("_v")]
+
+    def mask(name: str) -> Column:
+        value = F.col(name)
+        flags = [F.when(value_fits(value, t), bit).otherwise(0) for t, bit in (("bigint", AS_BIGINT), ("double", AS_DOUBLE), ("timestamp_ntz", AS_TIMESTAMP))]
+        return F.when(value.isNull(), AS_BIGINT | AS_DOUBLE | AS_TIMESTAMP | NO_VALUE).otherwise(flags[0] + flags[1] + flags[2])
+
+    masks = (judged.where(F.col("_fields") <= F.size("names")).select("file_name", *(mask(c).alias(c) for c in positions))
+             .groupBy("file_name").agg(F.array(*(F.bit_and(c) for c in positions)).alias("masks")))
+    names = records.sparkSession.createDataFrame(
+        [(r["file_name"], header_names(r["header"])) for r in headers], "file_name string, names array<string>")
+    # Files whose data records all have too many fields still list their columns.
+    columns = names.join(masks, "file_name", "left").select("file_name", "masks", F.posexplode("names").alias("at", "column_name"))
+    common = F.coalesce(F.get("masks", F.col("at")), F.lit(NO_VALUE))
+    detected = F.when(common.bitwiseAND(NO_VALUE) > 0, "string")
+    for type_name, bit in (("bigint", AS_BIGINT), ("double", AS_DOUBLE), ("timestamp_ntz", AS_TIMESTAMP)):
+        detected = detected.when(common.bitwiseAND(bit) > 0, type_name)
+    return columns.select("file_name", "column_name", (F.col("at") + 1).alias("position"), detected.otherwise("string").alias("detected_type"))

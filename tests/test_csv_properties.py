@@ -34,7 +34,7 @@ def test_generated_records_classify_like_the_rules(spark, rows):
     data = [(i + 1, "gen.csv", t) for i, t in enumerate(texts)]
     df = spark.createDataFrame(data, "record_id long, file_name string, record_text string")
     got = sorted((r["record_id"], r["reason"], r["column_name"])
-                 for _, c in C.classify_records(df) for r in c.collect())
+                 for r in C.judged_records(df, C.file_headers(df)).collect())
     want = sorted((rid, reason, col) for _, rid, reason, col, _ in
                   rules.classify([(rid, f, t) for rid, f, t in data], C.trip_column_type))
     assert got == want

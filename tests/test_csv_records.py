@@ -28,7 +28,7 @@ def records_frame(spark, lines, file_name="f.csv"):
 
 def test_malformed_fixture_classification(spark):
     recs = records_frame(spark, MALFORMED)
-    [(names, classified)] = C.classify_records(recs, lambda n: MALFORMED_TYPES[n])
+    classified = C.classify_variant(recs.where("record_id > 1"), ["id", "amt", "note"], lambda n: MALFORMED_TYPES[n])
     got = {r["record_id"]: (r["accepted"], r["reason"], r["column_name"], r["note"])
            for r in classified.collect()}
     accepted = {rid - 1 for rid, v in got.items() if v[0]}
@@ -42,7 +42,7 @@ def test_malformed_fixture_classification(spark):
 
 def test_quote_inside_unquoted_field_counts_as_text(spark):
     recs = records_frame(spark, ["a,b,c", '1,ab"c,d"e'])
-    [(_, classified)] = C.classify_records(recs, lambda n: "string")
+    classified = C.classify_variant(recs.where("record_id > 1"), ["a", "b", "c"], lambda n: "string")
     row = classified.collect()[0]
     assert row["accepted"] and row["b"] == 'ab"c' and row["c"] == 'd"e'
 
@@ -117,3 +117,15 @@ def test_scan_keeps_every_record_and_its_text(spark, scratch):
         fh.write("\n".join(records))
     got = [r["record_text"] for r in C.scan_csv_records(spark, path).orderBy("record_id").collect()]
     assert got == [r for r in records if r]
+
+
+def test_one_scan_judges_files_of_different_headers(spark):
+    rows = [(1, "a_1", "id,amt"), (2, "a_1", "1,x"), (3, "a_1", "2,3,4"), (4, "a_1", "5"), (5, "b_1", "note,id,amt"), (6, "b_1", "x,y,3"),
+            (7, "b_1", "x,1,3"), (8, "c_1", "id"), (9, "d_1", "only,id"), (10, "d_1", "1,2,3")]
+    records = spark.createDataFrame(rows, "record_id long, file_name string, record_text string")
+    judged = C.judged_records(records, C.file_headers(records), lambda n: {"id": "bigint", "amt": "double"}.get(n, "string"))
+    assert sorted((r.record_id, r.reason, r.column_name) for r in judged.collect()) == [
+        (2, "bad_value", "amt"), (3, "too_many_fields", None), (4, None, None), (6, "bad_value", "id"), (7, None, None), (10, "too_many_fields", None)]
+    assert {(r.file_name, r.column_name, r.position, r.detected_type) for r in C.detect_schema(records).collect()} == {
+        ("a_1", "id", 1, "bigint"), ("a_1", "amt", 2, "string"), ("b_1", "note", 1, "string"), ("b_1", "id", 2, "string"), ("b_1", "amt", 3, "bigint"),
+        ("c_1", "id", 1, "string"), ("d_1", "only", 1, "string"), ("d_1", "id", 2, "string")}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 import uuid
 
@@ -25,9 +26,32 @@ def test_normalize_datetimes(spark):
 
 
 def test_coerce_nullable_int(spark):
-    df = spark.createDataFrame([("7",), ("7.0",), (" 12",), ("12.00",), ("x",), ("7.5",), (None,), ("",)], "v string")
-    got = [r[0] for r in df.select(coerce_nullable_int("v")).collect()]
-    assert got == [7, 7, 12, 12, None, None, None, None]
+    whole = {"7": 7, "7.0": 7, " 12": 12, "12.00": 12, "1e2": 100, "1.5E1": 15, "-3": -3, str(2**63 - 1): 2**63 - 1, "0e5": 0}
+    other = ["x", None, "", "1,5", "NaN", "12a"]
+    df = spark.createDataFrame([(v,) for v in [*whole, *other]], "v string")
+    assert [r[0] for r in df.select(coerce_nullable_int("v")).collect()] == [*whole.values(), *[None] * len(other)]
+
+
+@pytest.mark.parametrize("text", ["7.5", str(2**63), "12345678901234567890", "1e40", "1e-30"])
+def test_ids_that_would_change_fail_and_keep_the_table(spark, scratch, text):
+    path, table = os.path.join(scratch, "taxi_zone_lookup.csv"), f"default.z_{uuid.uuid4().hex[:8]}"
+    for value in ("1", text):
+        with open(path, "w") as fh:
+            fh.write(f'"LocationID","Zone"\n"{value}","Marsh"')
+        if value == "1":
+            ingest.ingest_zone_lookup(spark, path, table)
+        else:
+            with pytest.raises(Exception, match="not a whole 64-bit number"):
+                ingest.ingest_zone_lookup(spark, path, table)
+    assert [r[0] for r in spark.table(table).select("LocationID").collect()] == [1]
+
+
+def test_trip_columns_have_their_declared_types(spark, scratch):
+    path = os.path.join(scratch, "green_tripdata_2025-11.csv.gz")
+    with gzip.open(path, "wt") as fh:
+        fh.write("store_and_fwd_flag,trip_distance,VendorID,passenger_count,own\n,5,1,1.0,2\n,7,2,2.0,3\n")
+    assert ingest.read_trip_file(spark, path).dtypes == [
+        ("store_and_fwd_flag", "string"), ("trip_distance", "double"), ("VendorID", "bigint"), ("passenger_count", "double"), ("own", "bigint")]
 
 
 def test_unknown_suffix_fails_and_creates_nothing(spark, scratch):
