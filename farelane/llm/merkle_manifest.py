@@ -170,6 +170,7 @@ def build_manifest(leaves: DataFrame, group: str, order: str, digest: str = "lea
     groups = number_leaves(subroots.select(F.lit("").alias("tree"), F.col("tree").alias("member"), "digest"), ["member"])
     top_layers, top = grow_trees(groups, levels)
     crown = attach_witnesses(top_layers, top.select("tree", F.array().cast("array<string>").alias("witness")), levels)
-    crown = crown.select(F.col("member").alias("tree"), F.col("digest").alias("subroot"), "witness").join(top.select(F.col("digest").alias("root")))
+    crown = crown.join(top.select("tree", F.col("digest").alias("root")), "tree").select(
+        F.col("member").alias("tree"), F.col("digest").alias("subroot"), "root", "witness")
     found = attach_witnesses(layers, crown.select("tree", "witness"), levels)
     return found.join(crown.drop("witness"), "tree").select("row.*", "subroot", "root", "witness")
