@@ -84,9 +84,19 @@ def read_time_range(spark: SparkSession, table: str, time_column: str, low: str,
 
 
 def vendors_in_range(spark: SparkSession, table: str, low: str = "2024-03-01 00:00:00",
-                     high: str = "2024-03-15 00:00:00") -> DataFrame:
-    """Distinct vendors with drop-offs in ``[low, high]``; a date as ``high`` means its midnight."""
-    return read_time_range(spark, table, "tpep_dropoff_datetime", low, high).select("VendorID").distinct()
+                     high: str = "2024-03-15 00:00:00", same_as: str | None = None) -> DataFrame:
+    """Distinct vendors with drop-offs in ``[low, high]``; a date as ``high`` means its midnight.
+
+    With ``same_as`` another layout of the same trips is asked too, and a
+    different answer fails the query.
+    """
+    vendors = lambda name: read_time_range(spark, name, "tpep_dropoff_datetime", low, high).select("VendorID").distinct()
+    if same_as is None:
+        return vendors(table)
+    both = vendors(table).withColumn("tables", F.lit(1)).unionByName(vendors(same_as).withColumn("tables", F.lit(2)))
+    found = both.groupBy("VendorID").agg(F.sum("tables").alias("tables"))
+    only_one = F.raise_error(F.lit(f"{table} and {same_as} hold different vendors")).cast("bigint")
+    return found.select(F.when(F.col("tables") == 3, F.col("VendorID")).otherwise(only_one).alias("VendorID"))
 
 
 # Reading Parquet with the V2 source and aggregate pushdown lets COUNT(*)
