@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelane.llm.documents import keep_texts, map_texts, read_table
+from farelane.llm.documents import keep_texts, labelled_sample, map_texts, read_table
 from farelane.llm.text_statistics import basic_counts
 from farelane.llm.textarrays import Block, per_text, text_blocks
 
@@ -24,6 +24,8 @@ BUCKET_BITS = 14
 PRIOR_TRIGRAMS = 100_000
 MIN_SCORE = -0.25
 MIN_WORDS = 10
+#: A few million words say enough about trusted text; their ids take about a megabyte.
+MAX_TRUSTED_ROWS = 100_000
 MAX_REPEAT_PERCENT = 20
 
 
@@ -39,10 +41,11 @@ def trigram_buckets(block: Block) -> tuple[np.ndarray, np.ndarray]:
 def count_trigrams(docs: DataFrame, trusted_ids: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Trigram counts over all documents and over the trusted ones, in one pass.
 
-    Tasks send one row per bucket, so what reaches the driver has a fixed size.
+    ``trusted_ids`` holds each doc_id once. Tasks send one row per bucket, so
+    what reaches the driver has a fixed size.
     """
     marked = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(
-        trusted_ids.select("doc_id").distinct().withColumn("trusted", F.lit(True)), "doc_id", "left").select("text", "trusted")
+        trusted_ids.withColumn("trusted", F.lit(True)), "doc_id", "left").select("text", "trusted")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((2, 1 << BUCKET_BITS), np.int64)
@@ -92,9 +95,17 @@ def judge_texts(texts: pa.Array, ratios: np.ndarray, min_score: float = MIN_SCOR
     return out
 
 
-def fit_ratios(docs: DataFrame, labels: DataFrame) -> np.ndarray:
-    """Count all ``docs`` against all documents whose label calls them good."""
-    return log_ratios(*count_trigrams(docs, labels.where("quality = 1")))
+def fit_ratios(docs: DataFrame, labels: DataFrame, max_trusted_rows: int | None = MAX_TRUSTED_ROWS) -> np.ndarray:
+    """Count all ``docs`` against documents whose label calls them good.
+
+    Their ids are sent to every task, so that no text is shuffled; there are at
+    most ``max_trusted_rows`` of them, the same ones on every run. With None all
+    trusted documents count, and Spark may have to shuffle the texts to find them.
+    """
+    trusted = labels.where("quality = 1")
+    if max_trusted_rows is None:
+        return log_ratios(*count_trigrams(docs, trusted.select("doc_id").distinct()))
+    return log_ratios(*count_trigrams(docs, F.broadcast(labelled_sample(trusted, "quality", max_trusted_rows).select("doc_id"))))
 
 
 def judge_documents(docs: DataFrame, ratios: np.ndarray, min_score: float = MIN_SCORE) -> DataFrame:
