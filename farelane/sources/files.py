@@ -32,8 +32,7 @@ def file_size(path: str) -> int:
     return info.size
 
 
-def remove_folder(path: str) -> None:
-    """Delete a folder that the caller has written in this run; nothing happens if it was never made."""
-    filesystem, inner = open_filesystem(path)
-    if filesystem.get_file_info(inner).type.name != "NotFound":
-        filesystem.delete_dir(inner)
+def remove_folder(spark, path: str) -> None:
+    """Delete a folder that the caller has written in this run, wherever Spark can write; a missing one is no error."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
