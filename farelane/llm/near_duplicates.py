@@ -18,7 +18,9 @@ of these lists.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,7 @@ from farelane.llm.components import connected_components, joined_components
 from farelane.llm.documents import map_texts, read_table
 from farelane.llm.textarrays import Block, SpanHasher, mix, text_blocks, windows, words
 from farelane.session import checkpoint_dir, work_dir
+from farelane.sources.files import remove_folder
 
 COORDINATES = 32
 #: A pair at similarity 0.8 has fewer equal coordinates than this about once in 7,000 times, one at 0.85 once in 500,000.
@@ -152,11 +155,23 @@ def _hub_pairs(facts: DataFrame, order: Column, percent: int) -> DataFrame:
     return pairs.join(a, "left").join(b, "right").where(_enough_matches("left_shared", "right_shared")).select("left", "right", "hub")
 
 
-def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Whole texts (doc_id, text) of some documents, written once for all comparisons."""
-    folder = work_dir(docs.sparkSession, "compared-texts")
-    docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).write.parquet(folder)
-    return docs.sparkSession.read.parquet(folder)
+@contextmanager
+def _texts_of(docs: DataFrame, ids: DataFrame) -> Iterator[DataFrame]:
+    """Whole texts (doc_id, text) of some documents, for all comparisons made in the block.
+
+    They are written once, in buckets of doc_id, so a comparison moves one text
+    of each pair to where the other lies. The table is deleted afterwards.
+    """
+    spark = docs.sparkSession
+    folder, name = work_dir(spark, "compared-texts"), f"compared_texts_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    chosen = docs.select("doc_id", "text").repartition(buckets, "doc_id").join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    chosen.write.format("parquet").option("path", folder).bucketBy(buckets, "doc_id").saveAsTable(name)
+    try:
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+        remove_folder(spark, folder)
 
 
 def _measured(pairs: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
@@ -242,13 +257,13 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     facts = _shared_values(classes).checkpoint()
     central = _hub_pairs(facts, F.col("heat"), percent).checkpoint()
     scattered = _hub_pairs(facts, F.xxhash64("value", "doc_id"), percent).checkpoint()
-    texts = _texts_of(docs, facts.select("doc_id"))
-
-    measured = _measured(central, texts, shingle_words).checkpoint()
-    links = _links(measured, percent).union(_links(_measured(_still_apart(scattered, measured, percent), texts, shingle_words), percent))
-    groups = connected_components(links, "left", "right")
-    rest = _remaining_pairs(facts, groups, measured, percent).join(central, ["left", "right"], "left_anti")
-    groups = joined_components(groups, _links(_measured(rest, texts, shingle_words), percent), "left", "right").withColumnRenamed("node", "first_id")
+    with _texts_of(docs, facts.select("doc_id")) as texts:
+        measured = _measured(central, texts, shingle_words).checkpoint()
+        links = _links(measured, percent).union(_links(_measured(_still_apart(scattered, measured, percent), texts, shingle_words), percent))
+        groups = connected_components(links, "left", "right")
+        rest = _remaining_pairs(facts, groups, measured, percent).join(central, ["left", "right"], "left_anti")
+        late = _links(_measured(rest, texts, shingle_words), percent).checkpoint()
+    groups = joined_components(groups, late, "left", "right").withColumnRenamed("node", "first_id")
     named = (classes.withColumnRenamed("doc_id", "first_id").join(groups, "first_id", "left")
              .select(*same, F.coalesce("component", "first_id").alias("component_id")))
     found = signed.join(named, same, "left").select(
