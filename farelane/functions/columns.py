@@ -21,6 +21,13 @@ def ts(text: str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
+def wall_seconds(start: Column | str, end: Column | str) -> Column:
+    """Seconds from one ``timestamp_ntz`` to another, as a clock without time zone or summer time counts them."""
+    gap = (F.col(end) if isinstance(end, str) else end) - (F.col(start) if isinstance(start, str) else start)
+    part = lambda unit: F.extract(F.lit(unit), gap)
+    return part("DAY") * 86400 + part("HOUR") * 3600 + part("MINUTE") * 60 + part("SECOND").cast("double")
+
+
 def as_money(col: Column | str) -> Column:
     """A money column as an exact two-decimal value."""
     return F.col(col).cast(MONEY) if isinstance(col, str) else col.cast(MONEY)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelane.functions.columns import file_month
+from farelane.functions.columns import file_month, wall_seconds
 from farelane.plans.common import yellow
 
 #: Trips beyond these limits have a broken clock or odometer and teach nothing.
@@ -16,8 +16,7 @@ FAR = 3.0
 
 
 def trip_minutes() -> Column:
-    seconds = F.timestamp_diff("SECOND", F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime"))
-    return seconds / 60
+    return wall_seconds("tpep_pickup_datetime", "tpep_dropoff_datetime") / 60
 
 
 def _measured(trips: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from farelane.functions.columns import file_month, money_sum
+from farelane.functions.columns import file_month, money_sum, ts, wall_seconds
 from farelane.operators.joins import zone_attributes
 from farelane.plans.quality import quarantine_reason
 from farelane.sinks.conf import session_conf
@@ -144,21 +144,27 @@ def read_routed(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(root).drop("batch_id")
 
 
-def hourly_windows(trips: DataFrame, watermark: str = "1 hour",
-                   time_column: str = "tpep_pickup_datetime") -> DataFrame:
+EPOCH = "1970-01-01 00:00:00"
+
+
+def hourly_windows(trips: DataFrame, watermark: str = "1 hour", time_column: str = "tpep_pickup_datetime") -> DataFrame:
     """Pickups per zone in hourly event-time windows; rows later than the watermark are dropped.
 
-    Watermarks need a zoned timestamp, so the wall-clock pickup time is read
-    as a session-time-zone timestamp and the window bounds are turned back
-    into wall-clock time for the output.
+    Watermarks need an instant. Wall-clock times are read as if the clock ran in
+    UTC, whatever the session's time zone, so every day has 24 windows. If the
+    rows name their monthly ``source_file``, pickups after the end of its month
+    are left out: a single wrong date in the future would otherwise move the
+    watermark past all trips that follow.
     """
-    event = trips.withColumn("_event_time", F.col(time_column).cast("timestamp"))
+    if "source_file" in trips.columns:
+        next_month = F.add_months(F.to_date(F.concat(file_month("source_file"), F.lit("-01"))), 1)
+        trips = trips.where(F.coalesce(F.col(time_column) < next_month.cast("timestamp_ntz"), F.lit(True)))
+    event = trips.withColumn("_event_time", F.timestamp_micros((wall_seconds(ts(EPOCH), time_column) * 1_000_000).cast("bigint")))
+    wall = lambda instant: ts(EPOCH) + F.make_dt_interval(secs=F.unix_seconds(instant).cast("decimal(18,6)"))
     return (event.withWatermark("_event_time", watermark)
             .groupBy(F.window("_event_time", "1 hour").alias("window"), "PULocationID")
             .agg(F.count("*").alias("trips"))
-            .select(F.col("window.start").cast("timestamp_ntz").alias("window_start"),
-                    F.col("window.end").cast("timestamp_ntz").alias("window_end"),
-                    "PULocationID", "trips"))
+            .select(wall(F.col("window.start")).alias("window_start"), wall(F.col("window.end")).alias("window_end"), "PULocationID", "trips"))
 
 
 def start_hourly_windows(trips: DataFrame, target: str, checkpoint: str, watermark: str = "1 hour",

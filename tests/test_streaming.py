@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from farelane.plans.common import yellow, zones
 from farelane.plans import quality
+from farelane.sinks.conf import session_conf
 from farelane.streaming import trip_streams as S
 from tests.conftest import data_dir
 
@@ -115,3 +116,15 @@ def test_hourly_windows_drop_late_rows(spark, scratch):
     # The 10:30 row arrives after the 13:00 row moved the watermark past 11:00, so it is dropped;
     # the last window is still open when the stream ends.
     assert got == [("2024-01-01 10:00:00", 1, 2), ("2024-01-01 13:00:00", 2, 1)]
+
+
+def test_hourly_windows_in_any_time_zone_and_with_a_stray_date(spark):
+    # Made-up pickups: one in the hour that New York skips in March, and one with a wrong year.
+    rows = [("2024-03-10 02:30:00", "yellow_tripdata_2024-03.parquet"), ("2031-01-01 00:00:00", "yellow_tripdata_2024-03.parquet"),
+            ("2024-02-29 23:59:59.5", "yellow_tripdata_2024-03.parquet"), ("1969-12-31 23:30:00", "yellow_tripdata_2024-03.parquet")]
+    trips = spark.createDataFrame([(1, *r) for r in rows], "PULocationID long, t string, source_file string")
+    trips = trips.select("PULocationID", "source_file", F.col("t").cast("timestamp_ntz").alias("tpep_pickup_datetime"))
+    with session_conf(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        found = S.hourly_windows(trips).select(F.col("window_start").cast("string"), F.col("window_end").cast("string"), "trips").collect()
+    assert sorted(map(tuple, found)) == [("1969-12-31 23:00:00", "1970-01-01 00:00:00", 1), ("2024-02-29 23:00:00", "2024-03-01 00:00:00", 1),
+                                         ("2024-03-10 02:00:00", "2024-03-10 03:00:00", 1)]
