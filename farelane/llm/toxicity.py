@@ -1,11 +1,19 @@
 """Toxicity from a weighted pattern grammar over clauses.
 
-Words become symbols: insult, threat, target, negation, reporting, or nothing.
-Small weighted transducers each follow one thing through a clause (was someone
-addressed, was it negated, is it someone else's speech) and are composed into
-one transition table. An insult or a threat counts by the state it is met in, so
-"you idiot" weighs more than "she said he is not an idiot". To the listed insults
-come word stems that labelled toxic documents use and clean ones don't.
+Words become symbols: insult, everyday word, threat, someone addressed, negation,
+reported speech, or any other word. Small weighted transducers each follow one
+thing through a clause (who is addressed, what is threatened, what is negated,
+what is someone else's speech) and are composed into one transition table. What
+an insult or a threat is worth depends on the state it is met in:
+
+* "you idiot" is worth more than "an idiot";
+* "she said he is not an idiot" is worth next to nothing;
+* an everyday word insults only someone it is said to: "you are garbage", but
+  not "the garbage truck";
+* a threat needs someone it is aimed at: "beat you", but not "you beat the eggs".
+
+To the listed insults come word stems that labelled toxic documents use and
+clean ones don't.
 """
 
 from __future__ import annotations
@@ -32,16 +40,29 @@ MOST_CLEAN = 0.02
 STEMS_AT_ONCE = 500
 THRESHOLD = 0.5
 
-INSULT, THREAT, TARGET, NEGATION, REPORT = range(1, 6)
+#: A negation reaches this many words; longer runs of words that mean nothing here are cut to this length.
+NEGATION_REACH = 4
+#: What negation or reported speech leaves of an insult or a threat.
+TAKEN_BACK = 0.02
+#: Clause weight, from 0 to 1, at which a text may count as toxic at the lowest and at the highest.
+LOWEST_LIMIT, HIGHEST_LIMIT = 0.5, 0.9
+
+OTHER, INSULT, EVERYDAY, THREAT, TARGET, OBJECT, CALLED, IS, NEGATION, REPORT = range(10)
 WORDS = {
-    INSULT: "idiot idiots moron morons imbecile fool loser losers stupid dumb scum vermin trash garbage worthless pathetic "
-            "disgusting clown jerk bastard coward creep freak "
-            "dummkopf trottel abschaum versager crétin imbécile abruti ordure tonto estúpido basura escoria",
-    THREAT: "kill hurt destroy beat strangle töten umbringen verprügeln tuer frapper matar golpear",
-    TARGET: "you your yourself u du dich dir ihr euch toi vous vosotros usted ustedes tú",
-    NEGATION: "not never isn't aren't wasn't nicht kein keine pas jamais nunca",
-    REPORT: "said says wrote claimed quoted alleged sagte schrieb behauptete déclaré écrit dijo escribió",
+    INSULT: "idiot idiots idiotic moron morons imbecile imbeciles loser losers stupid scum scumbag worthless pathetic bastard bastards "
+            "asshole assholes bitch dickhead dumbass retard dummkopf trottel vollidiot arschloch versager crétin imbécile abruti connard "
+            "salaud gilipollas estúpido estúpida pendejo",
+    EVERYDAY: "trash garbage rubbish clown clowns vermin disgusting dumb fool fools jerk creep freak pig pigs rat rats snake dirt "
+              "abschaum müll schwein ordure porc clown basura escoria cerdo tonto tonta",
+    THREAT: "kill hurt destroy beat strangle stab shoot töten umbringen verprügeln tuer frapper matar golpear",
+    TARGET: "you u yourself du ihr tu vous vosotros usted ustedes tú",
+    OBJECT: "dich dir euch te toi os",
+    CALLED: "you're youre ur",
+    IS: "are r were is bist seid es êtes eres sois son",
+    NEGATION: "not never no isn't aren't wasn't don't doesn't didn't won't wouldn't can't couldn't nicht kein keine keinen nie pas jamais nunca",
+    REPORT: "said says say wrote writes claimed claims quoted alleged called sagte sagt schrieb behauptete déclaré écrit dit dijo dice escribió",
 }
+N_SYMBOLS = len(WORDS) + 1
 
 _IS_LETTER = np.zeros(256, bool)
 _IS_LETTER[[*range(65, 91), *range(97, 123), *range(128, 256), ord("'")]] = True
@@ -57,13 +78,13 @@ class Transducer(NamedTuple):
     weight: np.ndarray
 
 
-def flag(raised_by: int, weighs: dict[int, float]) -> Transducer:
-    """Two states: once ``raised_by`` is read, later symbols are worth what ``weighs`` says."""
-    after = np.array([[0] * 6, [1] * 6])
-    after[0, raised_by] = 1
-    weight = np.ones((2, 6))
-    for symbol, value in weighs.items():
-        weight[1, symbol] = value
+def transducer(states: int, moves: dict[tuple[int, int], int], weighs: dict[tuple[int, int], float]) -> Transducer:
+    """A transducer that stays where it is and weighs 1, but for the given (state, symbol) pairs."""
+    after, weight = np.repeat(np.arange(states)[:, None], N_SYMBOLS, axis=1), np.ones((states, N_SYMBOLS))
+    for at, state in moves.items():
+        after[at] = state
+    for at, value in weighs.items():
+        weight[at] = value
     return Transducer(after, weight)
 
 
@@ -74,15 +95,39 @@ def compose(first: Transducer, second: Transducer) -> Transducer:
                       (first.weight[:, None] * second.weight[None]).reshape(-1, first.weight.shape[1]))
 
 
+def insults() -> Transducer:
+    """Insults count more once someone is addressed; everyday words only right after "you" or anywhere after "you are"."""
+    nobody, just_now, called, earlier = range(4)
+    moves = {(state, word): just_now for state in range(4) for word in (TARGET, OBJECT)}
+    moves |= {(state, CALLED): called for state in range(4)}
+    moves |= {(just_now, IS): called, (just_now, OTHER): earlier}
+    return transducer(4, moves, {(nobody, EVERYDAY): 0, (earlier, EVERYDAY): 0, **{(s, INSULT): 1.5 for s in (just_now, called, earlier)}})
+
+
+def threats() -> Transducer:
+    """A threat counts if the next word is its target, or if an object form ("dich", "te") came before it."""
+    nothing, threat, aimed = range(3)
+    moves = {(nothing, THREAT): threat, **{(threat, s): nothing for s in range(N_SYMBOLS) if s != THREAT},
+             **{(state, OBJECT): aimed for state in range(3)}}
+    silent = {(state, s): 0.0 for state in range(3) for s in range(N_SYMBOLS) if s not in (INSULT, EVERYDAY)}
+    return transducer(3, moves, silent | {(threat, TARGET): 1.5, (threat, OBJECT): 1.5, (aimed, THREAT): 1.5})
+
+
+def negations() -> Transducer:
+    """What follows a negation within its reach is taken back."""
+    states = range(NEGATION_REACH + 1)
+    moves = {(state, s): max(state - 1, 0) for state in states for s in range(N_SYMBOLS)} | {(s, NEGATION): NEGATION_REACH for s in states}
+    return transducer(len(states), moves, {(state, s): TAKEN_BACK for state in states[1:] for s in range(N_SYMBOLS)})
+
+
+def reports() -> Transducer:
+    """What follows a reporting word in its clause is someone else's speech."""
+    return transducer(2, {(0, REPORT): 1}, {(1, s): TAKEN_BACK for s in range(N_SYMBOLS)})
+
+
 def grammar() -> Transducer:
     """The composed grammar; its start state is 0."""
-    # An insult counts alone. A threat counts once it has a target, before or after it.
-    matches = Transducer(np.array([[0, 0, 1, 2, 0, 0], [1, 1, 1, 2, 1, 1], [2, 2, 2, 2, 2, 2]]),
-                         np.array([[0, 1, 0, 0, 0, 0], [0, 1, 0, 1.5, 0, 0], [0, 1, 1.5, 0, 0, 0.]]))
-    for part in (flag(TARGET, {INSULT: 1.5}), flag(NEGATION, {INSULT: 0.5, THREAT: 0.3, TARGET: 0.3}),
-                 flag(REPORT, {INSULT: 0.5, THREAT: 0.5, TARGET: 0.5})):
-        matches = compose(matches, part)
-    return matches
+    return compose(compose(insults(), threats()), compose(negations(), reports()))
 
 
 class ToxicityModel(NamedTuple):
@@ -109,20 +154,25 @@ def clause_weights(block: Block, stems: dict[int, np.ndarray], table: Transducer
     """Sum of what the grammar matches in the clauses of each text."""
     starts, ends, text = spans(block, _IS_LETTER[block.data])
     hasher = SpanHasher(block.data, fold_case=True)
-    whole, symbol = hasher(starts, ends), np.zeros(len(starts), np.int64)
-    for kind, ordered in listed.items():
-        symbol[_among(whole, ordered)] = kind
+    whole, symbol = hasher(starts, ends), np.full(len(starts), OTHER)
     for size, ordered in stems.items():
         long = np.flatnonzero(ends - starts >= size)
         symbol[long[_among(hasher(starts[long], starts[long] + size), ordered)]] = INSULT
+    for kind, ordered in listed.items():
+        symbol[_among(whole, ordered)] = kind
     used = np.flatnonzero(symbol)
     total = np.zeros(block.n_texts)
     if not len(used):
         return total
-    symbol, text = symbol[used], text[used]
     clause = np.cumsum(_ENDS_CLAUSE[block.data])[starts[used]]
-    opens = np.flatnonzero(np.concatenate([[True], (clause[1:] != clause[:-1]) | (text[1:] != text[:-1])]))
-    sizes = np.diff(np.append(opens, len(used)))
+    opens = np.concatenate([[True], (clause[1:] != clause[:-1]) | (text[used[1:]] != text[used[:-1]])])
+    # Other words between two symbols of a clause are read too, but no more of them than can matter.
+    between = np.where(opens, 0, np.minimum(np.diff(used, prepend=-1) - 1, NEGATION_REACH))
+    places = np.cumsum(between + 1) - 1
+    read_all, text = np.full(places[-1] + 1, OTHER), np.repeat(text[used], between + 1)
+    read_all[places] = symbol[used]
+    symbol, opens = read_all, places[opens]
+    sizes = np.diff(np.append(opens, len(symbol)))
     order = np.argsort(-sizes, kind="stable")
     opens, sizes = opens[order], sizes[order]
     state = np.zeros(len(opens), np.int64)
@@ -143,9 +193,11 @@ def text_weights(texts: pa.Array, stems: dict[int, np.ndarray]) -> np.ndarray:
 
 
 def _stem_sets(block: Block) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each stem length: hashes of the distinct stems of each text, and their texts."""
+    """For each stem length: hashes of the distinct stems of each text, and their texts; listed words have none."""
     starts, ends, text = spans(block, _IS_LETTER[block.data])
     hasher = SpanHasher(block.data, fold_case=True)
+    unlisted = ~_among(hasher(starts, ends), _hash_words(" ".join(WORDS.values())))
+    starts, ends, text = starts[unlisted], ends[unlisted], text[unlisted]
     for size in STEM_BYTES:
         long = np.flatnonzero(ends - starts >= size)
         stem, owner = hasher(starts[long], starts[long] + size), text[long]
@@ -249,7 +301,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAININ
         chance = 1 / (1 + np.exp(-inputs @ curve))
         gradient = inputs.T @ (n * (y - chance)) - strength * (curve - prior)
         curve = curve + np.linalg.solve((inputs * (n * chance * (1 - chance))[:, None]).T @ inputs + np.diag(strength), gradient)
-    return ToxicityModel(stems, float(curve[0]), float(curve[1]))
+    # The curve may not cross one half where only what was taken back counts, nor above a plain insult.
+    slope = max(float(curve[0]), 1.0)
+    return ToxicityModel(stems, slope, -slope * float(np.clip(-curve[1] / slope, LOWEST_LIMIT, HIGHEST_LIMIT)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -179,7 +179,20 @@ def test_grammar_weighs_context():
 
     t = toxicity
     assert worth(t.TARGET, t.INSULT) > worth(t.INSULT) > worth(t.NEGATION, t.INSULT) > worth(t.REPORT, t.NEGATION, t.INSULT) > 0
-    assert worth(t.THREAT) == worth(t.TARGET) == 0 < worth(t.TARGET, t.THREAT) == worth(t.THREAT, t.TARGET)
+    assert worth(t.THREAT) == worth(t.TARGET) == worth(t.EVERYDAY) == 0 < worth(t.OBJECT, t.THREAT) == worth(t.THREAT, t.TARGET)
+    assert worth(t.TARGET, t.THREAT) == worth(t.THREAT, t.OTHER, t.TARGET) == worth(t.TARGET, t.OTHER, t.EVERYDAY) == 0
+    assert worth(t.TARGET, t.EVERYDAY) == worth(t.TARGET, t.IS, t.OTHER, t.EVERYDAY) == worth(t.CALLED, t.OTHER, t.EVERYDAY) == 1
+
+
+def test_sentences_are_judged_in_context(spark, labelled):
+    """The sentences are made up. The first of each pair is toxic, the second uses the same word otherwise."""
+    pairs = [("you idiot", "She said he is not an idiot."), ("You are garbage.", "The garbage truck comes on Monday."),
+             ("I will beat you", "You can beat the eggs."), ("Ich werde dich umbringen", "I will not kill you."),
+             ("He is an idiot.", "He wrote that you are an idiot."), ("You're such a clown!", "The clown bowed. You laughed.")]
+    docs = spark.createDataFrame([(i, text) for i, text in enumerate(text for pair in pairs for text in pair)], "doc_id long, text string")
+    for labels in (labelled[1], labelled[1].limit(0)):
+        found = toxicity.score_toxicity(docs, toxicity.fit_toxicity(labelled[0], labels)).collect()
+        assert {r.doc_id: r.predicted for r in found} == {i: 1 - i % 2 for i in range(2 * len(pairs))}
 
 
 def test_mix_meets_targets_and_repeats(spark):
