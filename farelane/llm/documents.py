@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from farelane.session import ship_package, table_path
 
@@ -44,6 +45,15 @@ def arrow_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(begin, ROWS_AT_ONCE)
 
 
+def plainly_named(docs: DataFrame) -> DataFrame:
+    """``docs`` with all columns but doc_id, text, source and lang renamed to ``own_`` and a number.
+
+    Any column name may then be used in a stage, also one that holds a dot or
+    that the stage gives to a column of its own. ``toDF(*docs.columns)`` undoes it.
+    """
+    return docs.toDF(*(name if name in ("doc_id", "text", "source", "lang") else f"own_{i}" for i, name in enumerate(docs.columns)))
+
+
 def map_texts(docs: DataFrame, compute: Callable[[pa.Array], dict[str, np.ndarray | pa.Array]], schema: str,
               keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """``keep`` columns of every document plus what ``compute`` derives from its whole text.
@@ -51,9 +61,10 @@ def map_texts(docs: DataFrame, compute: Callable[[pa.Array], dict[str, np.ndarra
     ``schema`` names and types the derived columns in order. Other columns of
     ``docs`` are not read, so their names cannot clash.
     """
+    ship_package(docs.sparkSession)
     sent = docs.select(*keep) if "text" in keep else docs.select(*keep, "text")
     at = sent.columns.index("text")
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in sent.schema.fields[: len(keep)])
+    fields = StructType([*sent.schema.fields[: len(keep)], *StructType.fromDDL(schema)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrow_parts(batches):
@@ -62,15 +73,17 @@ def map_texts(docs: DataFrame, compute: Callable[[pa.Array], dict[str, np.ndarra
                 [*batch.columns[: len(keep)], *(pa.array(v) if isinstance(v, np.ndarray) else v for v in derived.values())],
                 names=[*keep, *derived])
 
-    return sent.mapInArrow(run, f"{fields}, {schema}")
+    return sent.mapInArrow(run, fields)
 
 
 def keep_texts(docs: DataFrame, passes: Callable[[pa.Array], np.ndarray]) -> DataFrame:
     """The documents, with all their columns, whose text ``passes``; needs no join."""
+    ship_package(docs.sparkSession)
+    plain = plainly_named(docs)
     at = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrow_parts(batches):
             yield batch.filter(pa.array(passes(batch.column(at))))
 
-    return docs.mapInArrow(run, docs.schema)
+    return plain.mapInArrow(run, plain.schema).toDF(*docs.columns)

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.llm.components import connected_components, joined_components
-from farelane.llm.documents import map_texts, read_table
+from farelane.llm.documents import map_texts, plainly_named, read_table
 from farelane.llm.textarrays import Block, SpanHasher, mix, text_blocks, windows, words
 from farelane.session import checkpoint_dir, work_dir
 from farelane.sources.files import remove_folder
@@ -281,8 +281,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     found = find_near_duplicates(docs).checkpoint()
     dropped = found.where("not kept").select("doc_id").distinct()
     repeated = found.where("kept").groupBy("doc_id").agg(F.count("*").alias("copies")).where("copies > 1").select("doc_id")
-    kept = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
-    if repeated.isEmpty():
-        return kept
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(
-        kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns)
+    plain = plainly_named(docs)
+    kept = plain.join(dropped, "doc_id", "left_anti").select(plain.columns)
+    if not repeated.isEmpty():
+        kept = kept.join(repeated, "doc_id", "left_anti").unionByName(
+            kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(plain.columns)
+    return kept.toDF(*docs.columns)

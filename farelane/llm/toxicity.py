@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from farelane.llm.documents import in_fold, labelled_sample, map_texts, read_table
 from farelane.llm.textarrays import Block, SpanHasher, mix, spans, text_blocks
-from farelane.session import checkpoint_dir
+from farelane.session import checkpoint_dir, ship_package
 
 FOLDS = 5
 MAX_TRAINING_ROWS = 20_000
@@ -260,6 +260,7 @@ def learn_stems(labelled: DataFrame, at_once: int = STEMS_AT_ONCE) -> dict[int,
     taken for insults. The driver sees the ``at_once`` best candidates and picks
     among them for as long as none of the others can be better.
     """
+    ship_package(labelled.sparkSession)
     checkpoint_dir(labelled.sparkSession)
     candidates = _candidate_stems(labelled).checkpoint()
     kept: dict[int, list[int]] = {}

@@ -152,7 +152,8 @@ def test_models_take_odd_and_empty_tables(spark, docs, labelled):
         assert toxicity.score_toxicity(table, toxicity.fit_toxicity(table, labels.limit(0))).count() == n
         found = language_id.identify_languages(table, language_id.fit_languages(table)).collect()
         assert len(found) == n and all(r.lang_pred == "und" and r.score == 0 for r in found if r.doc_id in (38, 39, 40))
-        assert source_mixing.mix_documents(table).count() == near_duplicates.find_near_duplicates(table).count() == n
+        documents = source_mixing.sized_documents(table)
+        assert source_mixing.with_copies(documents, source_mixing.mix_sources(documents)[0]).count() == near_duplicates.find_near_duplicates(table).count() == n
 
 
 def test_stems_are_learned_beside_a_much_copied_text(spark):
@@ -195,16 +196,17 @@ def test_sentences_are_judged_in_context(spark, labelled):
         assert {r.doc_id: r.predicted for r in found} == {i: 1 - i % 2 for i in range(2 * len(pairs))}
 
 
-def test_mix_meets_targets_and_repeats(spark):
+def test_mix_meets_targets_and_repeats(spark, tmp_path):
     rng = random.Random(5)
     rows = [(i, sentence(rng, rng.randint(0, 50)), None, rng.choice(["a", "b", "c", "d", None]), "") for i in range(500)]
     docs = spark.createDataFrame(rows, DOC_SCHEMA)
-    mixed = source_mixing.mix_documents(docs).toPandas()
-    assert list(mixed.columns[:5]) == docs.columns and mixed.mix_copies.max() <= 2
-    again = source_mixing.mix_documents(docs.repartition(7)).toPandas()
-    assert mixed.set_index("doc_id").mix_copies.sort_index().equals(again.set_index("doc_id").mix_copies.sort_index())
-    by = mixed.assign(taken=mixed.mix_size * mixed.mix_copies).groupby("source", dropna=False).agg(
-        size=("mix_size", "sum"), target=("mix_target", "first"), taken=("taken", "sum"))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    mixed = source_mixing.document_source_mix(spark, str(tmp_path)).toPandas().set_index("doc_id").sort_index()
+    assert len(mixed) == len(rows) and (mixed.taken <= 2 * mixed["size"]).all()
+    repeated = Counter(r.doc_id for r in source_mixing.repeat_by_mix(spark, docs.repartition(7), "").collect())
+    assert all(mixed.taken[i] == mixed["size"][i] * repeated[i] for i in mixed.index)
+    by = mixed.assign(source=[row[3] for row in rows]).groupby("source", dropna=False).agg(
+        size=("size", "sum"), target=("target", "first"), taken=("taken", "sum"))
     assert (abs(by.taken - by.target) <= 2).all()
     # Sharing out again and again by weight, in plain Python.
     weights, limit, targets = dict(zip(by.index, [5, 2, 1, 5, 2], strict=True)), 2 * by["size"], {}
@@ -222,6 +224,46 @@ def test_mix_meets_targets_and_repeats(spark):
     assert np.allclose(by.target, [targets[s] for s in by.index])
 
 
+def test_overlapping_targets_equal_a_plain_solution(spark):
+    rng = random.Random(8)
+    rows = [(i, rng.randint(1, 90), ["source=" + rng.choice("abc"), "lang=" + rng.choice(["en", "de"])]) for i in range(400)]
+    size, total = {}, sum(n for _, n, _ in rows)
+    for _, n, groups in rows:
+        size[tuple(groups)] = size.get(tuple(groups), 0) + n
+    wanted = {"source=a": 0.6, "source=b": 0.3, "source=c": 0.1, "lang=en": 0.7, "lang=de": 0.3}
+    documents = spark.createDataFrame(rows, "doc_id long, size long, groups array<string>")
+    table = lambda shares: spark.createDataFrame([(k, v * total) for k, v in shares.items()], "name string, target double")
+    found = {tuple(r.groups): r.rate for r in source_mixing.balanced_rates(documents, table(wanted)).collect()}
+    # The plain solution scales sources and languages in turn until both fit.
+    factor = dict.fromkeys(wanted, 1.0)
+    for _ in range(500):
+        for kind in (0, 1):
+            taken = Counter()
+            for cell, n in size.items():
+                taken[cell[kind]] += n * factor[cell[0]] * factor[cell[1]]
+            for name, n in taken.items():
+                factor[name] *= wanted[name] * total / n
+    assert found == {cell: pytest.approx(factor[cell[0]] * factor[cell[1]], rel=1e-6) for cell in size}
+    free = {tuple(r.groups): r.rate for r in source_mixing.balanced_rates(documents, table({"source=a": 0.0})).collect()}
+    assert free == {cell: float(cell[0] != "source=a") for cell in size}
+    with pytest.raises(ValueError):
+        source_mixing.balanced_rates(documents, table(wanted | {"lang=de": 0.9}))
+
+
+def test_stages_take_any_column_name(spark, labelled, tmp_path):
+    """Column names hold dots and clash with names that the stages use themselves."""
+    docs, labels = labelled
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    named = docs.select("*", *(F.col("doc_id").alias(name) for name in ("meta.url", "mix_note", "size", "copies", "kept", "a`b", "own_1")))
+    for stage in (quality_rules.keep_by_rules, quality_classifier.keep_by_classifier, near_duplicates.keep_one_of_each_group,
+                  source_mixing.repeat_by_mix):
+        found = stage(spark, named, str(tmp_path))
+        assert found.schema.names == named.schema.names
+        rows = found.collect()
+        assert rows and all(set(row[5:]) == {row[0]} for row in rows)
+    assert piece_codec.encode_stage(spark, named, "").count() == named.count()
+
+
 def test_similar_vectors_equal_all_pairs(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(8, 16))
