@@ -54,6 +54,19 @@ def test_day_partition_pruning_and_inclusive_bounds(spark, scratch):
     assert "dropoff_day#" in text and "<= 2024-03-15" in text
 
 
+def test_larger_day_tables_get_more_writers(spark, scratch, monkeypatch):
+    monkeypatch.setattr(layouts, "WRITER_ROWS", 20)
+    db = f"lay_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{scratch}/wh'")
+    # Made-up trips, a minute apart, all on one day.
+    time = F.lit("2024-03-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(mins=F.col("id").cast("int"))
+    spark.range(600).select("id", (F.col("id") % 2).alias("VendorID"), time.alias("tpep_dropoff_datetime")).write.saveAsTable(f"{db}.native")
+    table = layouts.build_day_partitioned_table(spark, f"{db}.native", f"{db}.by_day")
+    rows = [r["count"] for r in table.groupBy("_metadata.file_path").count().collect()]
+    assert sum(rows) == 600 and len(rows) > 20 and max(rows) <= 40
+    assert table.select("id").distinct().count() == 600
+
+
 def test_external_table_keeps_files_and_sees_new_ones(spark, scratch):
     import os
     import shutil
